@@ -8,7 +8,9 @@ return their report, read back from what they wrote).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.operators.sketches import approx_distinct, approx_quantiles
 from tablewright.session import new_run_dir
 from tablewright.taxi import changes, jobs, load, reports
 
@@ -95,3 +97,21 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_changes(spark: SparkSession, root: str) -> DataFrame:
     return jobs.apply_changes(spark, load(spark, root), new_run_dir(spark, "taxi_apply_changes"))
+
+
+def approx_bill_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile bill per car category (rank error far below 1%)."""
+    t = load(spark, root)
+    rides = t["taxi_courses"].join(
+        t["taxi_cars"].select(F.col("id").alias("car_id"), "category_id"), "car_id")
+    q = approx_quantiles(rides, ["category_id"], "bill", [0.5, 0.9], ["p50", "p90"])
+    return q.select("category_id", F.col("n").alias("bills"),
+                    F.col("p50").cast("decimal(10,2)"), F.col("p90").cast("decimal(10,2)"))
+
+
+def approx_distinct_clients_per_address(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup address id: exact ride count, estimated distinct clients (within 5%)."""
+    rides = load(spark, root)["taxi_courses"]
+    return rides.groupBy("from_address_id").agg(F.count(F.lit(1)).alias("rides"),
+                                                approx_distinct("client_id").alias("clients"))
+

@@ -141,10 +141,3 @@ SELECT CAST((SELECT coalesce(max(id), 0) FROM taxi_clients)
        '(088) 9999' || CAST(2 * d.id AS VARCHAR) AS phone_number
 FROM taxi_drivers d WHERE d.id BETWEEN 10 AND 20
 """
-
-AUDIT_DELETE_RESTRICT = """
-SELECT c.id, CAST(count(*) AS BIGINT) AS rides
-FROM (SELECT DISTINCT id FROM taxi_cars WHERE upper(condition) = 'C') c
-JOIN taxi_courses r ON r.car_id = c.id
-GROUP BY c.id
-"""
