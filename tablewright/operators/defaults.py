@@ -37,7 +37,7 @@ def coerce_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def uncastable(df: DataFrame, types: Mapping[str, str], id_col: str = "id") -> DataFrame:
     """(row id, column, value) for values that would not survive the conversion."""
-    parts = [df.where(F.col(c).isNotNull() & F.try_cast(F.col(c), t).isNull())
+    parts = [df.where(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull())
              .select(F.col(id_col).alias("row_id"), F.lit(c).alias("column_name"),
                      F.col(c).cast("string").alias("value"))
              for c, t in types.items()]

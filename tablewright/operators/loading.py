@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import ci
 from tablewright.operators import commit as commits
+from tablewright.operators.defaults import fill_defaults
 from tablewright.sources.spec import TableSpec
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, duplicates bigint, rows_rejected bigint, rows_loaded bigint"
@@ -35,8 +36,12 @@ REPORT = "_load_report"
 
 
 def bind(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Select the declared columns under their declared types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    """Select the declared columns under their declared types.
+
+    Columns the raw rows omit get their declared default (see
+    :func:`tablewright.operators.defaults.fill_defaults`).
+    """
+    return fill_defaults(df, spec)
 
 
 def _row_key(spec: TableSpec) -> Column:
