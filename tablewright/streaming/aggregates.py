@@ -1,5 +1,9 @@
 """Running aggregates over arriving rides, likes and comments.
 
+Each function takes the streaming DataFrame of arriving rows (see
+:func:`tablewright.sources.reader.stream_table` and ``stream_folder``) and a
+work folder holding the query's checkpoint and output log.
+
 Each job is a stateful streaming aggregation in update mode: the state store
 (checkpointed with the query) holds one row per key, every micro-batch emits
 the keys it changed, and :mod:`tablewright.streaming.changelog` keeps those
@@ -18,10 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.photos.specs import COMMENTS, LIKES
-from tablewright.sources.reader import stream_table
 from tablewright.streaming.changelog import batch_writer, latest_by_key, read_log, run_until_caught_up
-from tablewright.taxi.specs import COURSES
 
 # Rides may arrive this late and must still count in their hour.
 RIDE_LATENESS = "3 days"
@@ -37,10 +38,8 @@ def _run(updates: DataFrame, work_dir: str, name: str) -> str:
     return log
 
 
-def courses_per_car(spark: SparkSession, src_root: str, work_dir: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running ride count, bill total and mean bill per car id."""
-    rides = stream_table(spark, src_root, COURSES, max_files_per_trigger)
+def courses_per_car(spark: SparkSession, rides: DataFrame, work_dir: str) -> DataFrame:
+    """Running ride count, bill total and mean bill per car id, over a stream of rides."""
     updates = (rides.where(F.col("car_id").isNotNull()).groupBy("car_id")
                .agg(F.count(F.lit(1)).alias("rides"), F.sum("bill").alias("total_bill"),
                     F.count("bill").alias("bills")))
@@ -52,10 +51,8 @@ def courses_per_car(spark: SparkSession, src_root: str, work_dir: str,
         F.round(F.try_divide(F.col("total_bill"), F.col("bills")), 2).cast("decimal(11,2)").alias("avg_bill"))
 
 
-def hourly_rides(spark: SparkSession, src_root: str, work_dir: str, lateness: str = RIDE_LATENESS,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def hourly_rides(spark: SparkSession, rides: DataFrame, work_dir: str, lateness: str = RIDE_LATENESS) -> DataFrame:
     """Rides and bill total per clock hour of pickup, accepting rides up to ``lateness`` late."""
-    rides = stream_table(spark, src_root, COURSES, max_files_per_trigger)
     timed = rides.withColumn("_t", F.col("start").cast("timestamp"))
     updates = (timed.withWatermark("_t", lateness).groupBy(F.window("_t", "1 hour").alias("w"))
                .agg(F.count(F.lit(1)).alias("rides"), F.sum("bill").alias("total_bill"))
@@ -68,10 +65,9 @@ def hourly_rides(spark: SparkSession, src_root: str, work_dir: str, lateness: st
                           F.col("total_bill").cast("decimal(20,2)").alias("total_bill"))
 
 
-def comments_per_day(spark: SparkSession, src_root: str, work_dir: str, lateness: str = COMMENT_LATENESS,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+def comments_per_day(spark: SparkSession, comments: DataFrame, work_dir: str,
+                     lateness: str = COMMENT_LATENESS) -> DataFrame:
     """Comments per calendar day of their date, accepting rows up to ``lateness`` late."""
-    comments = stream_table(spark, src_root, COMMENTS, max_files_per_trigger)
     timed = comments.withColumn("_t", F.col("date").cast("timestamp"))
     updates = (timed.withWatermark("_t", lateness).groupBy(F.window("_t", "1 day").alias("w"))
                .agg(F.count(F.lit(1)).alias("comments"))

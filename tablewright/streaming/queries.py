@@ -11,25 +11,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.photos.specs import COMMENTS, LIKES
 from tablewright.session import new_run_dir
+from tablewright.sources.reader import stream_table
 from tablewright.streaming import aggregates, ingest
+from tablewright.taxi.specs import COURSES
 
 
 def courses_per_car_stream(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.courses_per_car(spark, root, new_run_dir(spark, "taxi_courses_per_car_stream"))
+    rides = stream_table(spark, root, COURSES)
+    return aggregates.courses_per_car(spark, rides, new_run_dir(spark, "taxi_courses_per_car_stream"))
 
 
 def hourly_rides_stream(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.hourly_rides(spark, root, new_run_dir(spark, "taxi_hourly_rides_stream"))
+    rides = stream_table(spark, root, COURSES)
+    return aggregates.hourly_rides(spark, rides, new_run_dir(spark, "taxi_hourly_rides_stream"))
 
 
 def comments_per_day_stream(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.comments_per_day(spark, root, new_run_dir(spark, "photos_comments_per_day_stream"))
+    comments = stream_table(spark, root, COMMENTS)
+    return aggregates.comments_per_day(spark, comments, new_run_dir(spark, "photos_comments_per_day_stream"))
 
 
 def likes_comments_stream(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.likes_comments(spark, root, new_run_dir(spark, "photos_likes_comments_stream"))
+    likes, comments = stream_table(spark, root, LIKES), stream_table(spark, root, COMMENTS)
+    return aggregates.likes_comments(spark, likes, comments, new_run_dir(spark, "photos_likes_comments_stream"))
 
 
 def courses_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_courses(spark, root, root, new_run_dir(spark, "taxi_courses_stream_ingest"))
+    rides = stream_table(spark, root, COURSES, with_position=True)
+    return ingest.ingest_courses(spark, rides, root, new_run_dir(spark, "taxi_courses_stream_ingest"))
