@@ -76,14 +76,11 @@ def comments_per_day(spark: SparkSession, comments: DataFrame, work_dir: str,
     return latest_by_key(read_log(spark, log, "day date, comments bigint"), ["day"]).select("day", "comments")
 
 
-def likes_comments(spark: SparkSession, src_root: str, work_dir: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+def likes_comments(spark: SparkSession, likes: DataFrame, comments: DataFrame, work_dir: str) -> DataFrame:
     """Running like-row and comment-row counts per photo id, from two streams."""
-    likes = (stream_table(spark, src_root, LIKES, max_files_per_trigger)
-             .select("photo_id", F.lit(1).alias("l"), F.lit(0).alias("c")))
-    comments = (stream_table(spark, src_root, COMMENTS, max_files_per_trigger)
-                .select("photo_id", F.lit(0).alias("l"), F.lit(1).alias("c")))
-    updates = (likes.unionByName(comments).where(F.col("photo_id").isNotNull()).groupBy("photo_id")
+    like_rows = likes.select("photo_id", F.lit(1).alias("l"), F.lit(0).alias("c"))
+    comment_rows = comments.select("photo_id", F.lit(0).alias("l"), F.lit(1).alias("c"))
+    updates = (like_rows.unionByName(comment_rows).where(F.col("photo_id").isNotNull()).groupBy("photo_id")
                .agg(F.sum("l").cast("bigint").alias("like_rows"), F.sum("c").cast("bigint").alias("comment_rows")))
     log = _run(updates, work_dir, "likes_comments")
     current = latest_by_key(read_log(spark, log, "photo_id bigint, like_rows bigint, comment_rows bigint"),
