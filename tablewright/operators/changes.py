@@ -57,6 +57,22 @@ def update_matched(target: DataFrame, keys: DataFrame, on: Sequence[str] | str,
     return updated.select(*target.columns)
 
 
+def update_by_child_count(target: DataFrame, child: DataFrame, on: str, child_on: str, min_count: int,
+                          assignments: Mapping[str, Column], counted: str | None = None) -> DataFrame:
+    """Update rows of ``target`` that at least ``min_count`` child rows reference.
+
+    This is a correlated ``(SELECT COUNT(counted) ...) >= n`` condition: the
+    child is aggregated once per referenced key (map-side combined, so a hot
+    key costs one row per task), then joined back. ``counted`` names the child
+    column whose non-NULL values are counted (all rows when omitted).
+    """
+    count_expr = F.count(F.col(counted)) if counted else F.count(F.lit(1))
+    counts = (child.where(F.col(child_on).isNotNull()).groupBy(F.col(child_on).alias("_key"))
+              .agg(count_expr.alias("_n")).where(F.col("_n") >= min_count))
+    joined = target.join(counts, target[on] == counts["_key"], "left")
+    return update_where(joined, F.col("_n").isNotNull(), assignments).select(*target.columns)
+
+
 def delete_where(target: DataFrame, cond: Column) -> DataFrame:
     """Remove rows where ``cond`` is true; rows where it is NULL stay."""
     return target.where(~_truth(cond))

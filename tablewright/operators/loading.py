@@ -13,15 +13,18 @@ For each table, in parent-before-child order:
 4. stage the loaded rows and the rejected rows with their reasons.
 
 Children check references against the staged parent files, which also cuts
-the lineage between tables. The per-table report (rows read, duplicates,
-rejected, loaded) is computed from the staged files, and the run is committed
-only when every table is staged.
+the lineage between tables; tables that do not depend on each other load
+concurrently. The per-table report (rows read, duplicates, rejected, loaded)
+is computed from the staged files, and the run is committed only when every
+table is staged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,34 +86,61 @@ def judge(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) ->
     return judged.select(*spec.columns, F.array_compact(F.array(*reasons)).alias("_reasons"))
 
 
+def dependency_levels(specs: Mapping[str, TableSpec]) -> list[list[str]]:
+    """Group tables so that every table comes after the tables it references.
+
+    Tables in one level do not depend on each other and can load concurrently.
+    """
+    level: dict[str, int] = {}
+    for name, spec in specs.items():
+        parents = [r.parent for r in spec.references if r.parent in specs]
+        missing = [p for p in parents if p not in level]
+        if missing:
+            raise ValueError(f"{name} references {missing} before they are listed")
+        level[name] = 1 + max((level[p] for p in parents), default=-1)
+    return [[n for n in specs if level[n] == i] for i in range(max(level.values(), default=-1) + 1)]
+
+
+def _load_one(spark: SparkSession, name: str, spec: TableSpec, raw: DataFrame, loaded: Mapping[str, DataFrame],
+              out_root: str, run_id: str) -> tuple[tuple, DataFrame]:
+    rows = bind(raw, spec)
+    distinct = rows if spec.bag else rows.distinct()
+    # Judged once, kept for the two writes; a lost block is recomputed from the lineage.
+    judged = judge(distinct, spec, loaded).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good_path = commits.stage(judged.where(F.size("_reasons") == 0).select(*spec.columns),
+                                  out_root, run_id, name)
+        bad = judged.where(F.size("_reasons") > 0).select(
+            F.lit(name).alias("table_name"), _row_key(spec).alias("row_key"),
+            F.concat_ws("; ", "_reasons").alias("reason"))
+        bad_path = commits.stage(bad, out_root, run_id, f"{QUARANTINE}/table={name}")
+    finally:
+        judged.unpersist()
+    good = spark.read.parquet(good_path)
+    ok, rejected, read = good.count(), spark.read.parquet(bad_path).count(), raw.count()
+    return (name, read, read - ok - rejected, rejected, ok), good
+
+
 def load_tables(spark: SparkSession, raw: Mapping[str, DataFrame], specs: Mapping[str, TableSpec],
                 out_root: str, run_id: str | None = None) -> DataFrame:
     """Load ``raw`` tables under ``specs`` into ``out_root``; return the per-table report.
 
-    ``specs`` must list parents before children. Every loaded table, the
-    quarantine (table_name, row_key, reason) and the report are staged under a
-    new run folder and committed together.
+    Tables load level by level (parents first); the tables of one level run as
+    concurrent Spark jobs. Children check their references against the staged
+    files of their parents, which also cuts the lineage between tables. Every
+    loaded table, the quarantine (table_name, row_key, reason) and the report
+    are staged under a new run folder and committed together.
     """
     run_id = run_id or commits.new_run_id()
     loaded: dict[str, DataFrame] = {}
-    reports = []
-    for name, spec in specs.items():
-        rows = bind(raw[name], spec)
-        distinct = rows if spec.bag else rows.distinct()
-        judged = judge(distinct, spec, loaded)
-        judged_path = commits.stage(judged, out_root, run_id, f"_judged/{name}")
-        judged = spark.read.parquet(judged_path)
-        good = judged.where(F.size("_reasons") == 0).select(*spec.columns)
-        loaded[name] = spark.read.parquet(commits.stage(good, out_root, run_id, name))
-        bad = judged.where(F.size("_reasons") > 0).select(
-            F.lit(name).alias("table_name"), _row_key(spec).alias("row_key"),
-            F.concat_ws("; ", "_reasons").alias("reason"))
-        commits.stage(bad, out_root, run_id, f"{QUARANTINE}/table={name}")
-        counts = judged.agg(F.count_if(F.size("_reasons") == 0).alias("ok"),
-                            F.count_if(F.size("_reasons") > 0).alias("bad")).first()
-        read = raw[name].count()
-        reports.append((name, read, read - counts["ok"] - counts["bad"], counts["bad"], counts["ok"]))
-    report = spark.createDataFrame(reports, REPORT_SCHEMA)
+    reports: dict[str, tuple] = {}
+    for level in dependency_levels(specs):
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            futures = {n: pool.submit(_load_one, spark, n, specs[n], raw[n], dict(loaded), out_root, run_id)
+                       for n in level}
+            for n, fut in futures.items():
+                reports[n], loaded[n] = fut.result()
+    report = spark.createDataFrame([reports[n] for n in specs], REPORT_SCHEMA)
     commits.stage(report.coalesce(1), out_root, run_id, REPORT)
     commits.commit(spark, out_root, run_id, list(specs) + [QUARANTINE, REPORT])
     return spark.read.parquet(f"{out_root}/{run_id}/{REPORT}")

@@ -78,3 +78,13 @@ def test_audits_find_exactly_the_planted_violations(spark):
 def test_self_reference_roots_are_not_violations(spark):
     emp = spark.createDataFrame([(1, None), (2, 1), (3, 9)], "id bigint, manager_id bigint")
     assert [r.id for r in integrity.self_reference_violations(emp, "manager_id").collect()] == [3]
+
+
+def test_update_by_child_count_counts_non_null_children(spark):
+    coaches = spark.createDataFrame([(1, 0), (2, 0), (3, 0)], "id bigint, level int")
+    links = spark.createDataFrame([(None, 1), (5, 2), (6, 2), (7, 3)], "player_id bigint, coach_id bigint")
+    out = changes.update_by_child_count(coaches, links, "id", "coach_id", 1, {"level": F.col("level") + 1},
+                                        counted="player_id")
+    assert {r.id: r.level for r in out.collect()} == {1: 0, 2: 1, 3: 1}
+    two = changes.update_by_child_count(coaches, links, "id", "coach_id", 2, {"level": F.col("level") + 1})
+    assert {r.id: r.level for r in two.collect()} == {1: 0, 2: 1, 3: 0}
