@@ -43,11 +43,20 @@ def text_lengths(df: DataFrame, table_name: str, limits: Mapping[str, int], id_c
     return bad.select(F.lit(table_name).alias("table_name"), "v.column_name", "row_id", "v.length", "v.max_length")
 
 
-def key_violations(df: DataFrame, table_name: str, key: str = "id") -> DataFrame:
-    """(table_name, id, rows) for key values that are NULL or held by several rows."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    return (counts.where(F.col(key).isNull() | (F.col("rows") > 1))
-            .select(F.lit(table_name).alias("table_name"), F.col(key).alias("id"), "rows"))
+def key_violations(df: DataFrame, table_name: str, key: str | Sequence[str] = "id") -> DataFrame:
+    """(table_name, key value(s), rows) for keys that are NULL or held by several rows.
+
+    A single key column is returned as ``id``; a composite key keeps its
+    column names. Any NULL part makes a composite key a violation.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    null_part = F.lit(False)
+    for k in keys:
+        null_part = null_part | F.col(k).isNull()
+    bad = counts.where(null_part | (F.col("rows") > 1))
+    names = [F.col(keys[0]).alias("id")] if len(keys) == 1 else [F.col(k) for k in keys]
+    return bad.select(F.lit(table_name).alias("table_name"), *names, "rows")
 
 
 def reference_violations(child: DataFrame, child_name: str, column: str,

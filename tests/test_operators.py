@@ -88,3 +88,9 @@ def test_update_by_child_count_counts_non_null_children(spark):
     assert {r.id: r.level for r in out.collect()} == {1: 0, 2: 1, 3: 1}
     two = changes.update_by_child_count(coaches, links, "id", "coach_id", 2, {"level": F.col("level") + 1})
     assert {r.id: r.level for r in two.collect()} == {1: 0, 2: 1, 3: 0}
+
+
+def test_composite_key_violations(spark):
+    links = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (None, 3)], "product_id bigint, store_id bigint")
+    bad = {tuple(r) for r in integrity.key_violations(links, "ps", ["product_id", "store_id"]).collect()}
+    assert bad == {("ps", 1, 1, 2), ("ps", None, 3, 1)}
