@@ -115,3 +115,14 @@ def approx_distinct_clients_per_address(spark: SparkSession, root: str) -> DataF
     return rides.groupBy("from_address_id").agg(F.count(F.lit(1)).alias("rides"),
                                                 approx_distinct("client_id").alias("clients"))
 
+
+
+def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return reports.repeated_deliveries(load(spark, root))
+
+
+def late_rides(spark: SparkSession, root: str) -> DataFrame:
+    """Rides that arrived after a ride with a later start, with how far behind they are."""
+    rides = load(spark, root)["taxi_courses"].withColumns({
+        "_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    return reports.late_rides(rides)

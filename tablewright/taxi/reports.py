@@ -10,7 +10,7 @@ partial aggregation instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.money import sum_money
@@ -260,3 +260,41 @@ def drivers_and_cars(t: Tables) -> DataFrame:
     return (joined.orderBy(F.col("mileage").desc(), "first_name")
             .select("first_name", "last_name", "make", "model", "mileage"))
 
+
+
+def repeated_deliveries(t: Tables) -> DataFrame:
+    """Ride ids delivered more than once: how many deliveries and how many distinct versions.
+
+    One version means exact copies (a resent file); more mean corrections. Full
+    rows are first reduced to distinct versions with their delivery counts, then
+    counted per id; both steps are map-side combined.
+    """
+    versions = t["taxi_courses"].groupBy(*t["taxi_courses"].columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_id = versions.groupBy("id").agg(F.sum("_n").cast("bigint").alias("deliveries"),
+                                        F.count(F.lit(1)).alias("versions"))
+    return per_id.where(F.col("deliveries") > 1).select(
+        "id", "deliveries", "versions",
+        F.when(F.col("versions") == 1, F.lit("exact copies")).otherwise(F.lit("corrected")).alias("kind"))
+
+
+def late_rides(rides: DataFrame, chunk_rows: int = 1 << 16) -> DataFrame:
+    """Rides whose start is earlier than the latest start delivered before them.
+
+    ``rides`` carries the delivery position (``_file``, ``_row``). A running
+    maximum over the whole feed would need one ordered task; instead the feed
+    is cut into chunks of ``chunk_rows`` consecutive rows. Each chunk's maximum
+    start is computed in parallel, a prefix maximum runs over the small chunk
+    table, and the running maximum inside each chunk is a window partitioned
+    by chunk, so no task holds more than one chunk.
+    """
+    pos = rides.withColumn("_chunk", F.floor(F.col("_row") / chunk_rows))
+    chunk_max = pos.groupBy("_file", "_chunk").agg(F.max("start").alias("_cmax"))
+    order = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before_chunk = chunk_max.withColumn("_prev", F.max("_cmax").over(order)).select("_file", "_chunk", "_prev")
+    inside = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    with_max = (pos.withColumn("_in", F.max("start").over(inside))
+                .join(F.broadcast(before_chunk), ["_file", "_chunk"]))
+    latest = F.greatest("_in", "_prev")
+    late = with_max.where(F.col("start") < latest)
+    return late.select("id", "start", latest.alias("latest_before"),
+                       (F.unix_timestamp(latest) - F.unix_timestamp("start")).alias("behind_seconds"))

@@ -141,3 +141,12 @@ SELECT CAST((SELECT coalesce(max(id), 0) FROM taxi_clients)
        '(088) 9999' || CAST(2 * d.id AS VARCHAR) AS phone_number
 FROM taxi_drivers d WHERE d.id BETWEEN 10 AND 20
 """
+
+REPEATED_DELIVERIES = """
+WITH versions AS (
+  SELECT id, count(*) AS n FROM taxi_courses
+  GROUP BY id, from_address_id, start, bill, car_id, client_id)
+SELECT id, CAST(sum(n) AS BIGINT) AS deliveries, CAST(count(*) AS BIGINT) AS versions,
+       CASE WHEN count(*) = 1 THEN 'exact copies' ELSE 'corrected' END AS kind
+FROM versions GROUP BY id HAVING sum(n) > 1
+"""
