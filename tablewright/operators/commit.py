@@ -28,22 +28,33 @@ def stage(df: DataFrame, root: str, run_id: str, name: str) -> str:
     return path
 
 
-def commit(spark: SparkSession, root: str, run_id: str, names: list[str]) -> None:
-    """Make the staged tables of ``run_id`` visible, all at once."""
-    row = [(run_id, json.dumps(sorted(names)), int(time.time() * 1000))]
+def commit(spark: SparkSession, root: str, run_id: str, names: list[str] | dict[str, str]) -> None:
+    """Make the staged tables of ``run_id`` visible, all at once.
+
+    ``names`` lists the tables staged under their own names, or maps each
+    table name to the folder (relative to the run) that holds it.
+    """
+    tables = names if isinstance(names, dict) else {n: n for n in names}
+    row = [(run_id, json.dumps(tables, sort_keys=True), int(time.time() * 1000))]
     log = spark.createDataFrame(row, "run_id string, tables string, committed_ms bigint")
     log.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
 
 
-def latest_run(spark: SparkSession, root: str) -> str:
-    """The most recently committed run under ``root``."""
+def _latest(spark: SparkSession, root: str):
     log = spark.read.parquet(f"{root}/_commits")
-    last = log.orderBy(F.col("committed_ms").desc(), F.col("run_id").desc()).select("run_id").first()
+    last = log.orderBy(F.col("committed_ms").desc(), F.col("run_id").desc()).first()
     if last is None:
         raise FileNotFoundError(f"nothing committed under {root}")
-    return last["run_id"]
+    return last
+
+
+def latest_run(spark: SparkSession, root: str) -> str:
+    """The most recently committed run under ``root``."""
+    return _latest(spark, root)["run_id"]
 
 
 def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` as of the latest commit under ``root``."""
-    return spark.read.parquet(f"{root}/{latest_run(spark, root)}/{name}")
+    last = _latest(spark, root)
+    tables = json.loads(last["tables"])
+    return spark.read.parquet(f"{root}/{last['run_id']}/{tables.get(name, name)}")

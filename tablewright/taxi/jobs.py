@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablewright.operators import commit as commits
 from tablewright.operators import integrity
-from tablewright.operators.guards import refuse_if_any
 from tablewright.operators.loading import load_in_memory, load_tables
+from tablewright.operators.steps import Step, run_steps
 from tablewright.taxi import changes
 from tablewright.taxi.specs import CLIENTS, TABLES
 
-STEPS_SCHEMA = "step_no int, table_name string, action string, rows_affected bigint, rows_after bigint"
-
 
 def load(spark: SparkSession, raw: dict[str, DataFrame], out_root: str) -> DataFrame:
     """Load the six raw taxi tables into ``out_root``; returns the per-table report."""
@@ -24,35 +20,23 @@ def apply_changes(spark: SparkSession, raw: dict[str, DataFrame], out_root: str)
     """Run the three scripted changes on the loaded tables and publish the results together.
 
     1. insert drivers 10..20 as clients (refused as a whole on a bad row);
-    2. mark worn cars with condition 'C';
+    2. mark worn cars with condition 'C' (rows matching the rule count as affected);
     3. delete clients with no ride and a name over 3 characters (new ones included).
 
-    Every step's output is staged in the run folder, so later steps and the
-    counts read files rather than recompute the chain. The new client and car
-    tables become visible in one commit, after the reference audit passed.
-    Returns one row per step.
+    The new client and car tables become visible in one commit, after the
+    length and reference audits passed. Returns one row per step.
     """
-    run_id = commits.new_run_id()
-    t = load_in_memory(raw, TABLES)
-
-    inserted = changes.insert_clients(t)
-    clients1 = spark.read.parquet(commits.stage(inserted, out_root, run_id, "_steps/clients_inserted"))
-    cars2 = spark.read.parquet(commits.stage(changes.update_condition(t), out_root, run_id, "taxi_cars"))
-    matched = t["taxi_cars"].where(F.coalesce(changes.worn_condition(), F.lit(False)))
-    t3 = dict(t, taxi_clients=clients1)
-    clients3 = spark.read.parquet(commits.stage(changes.delete_idle_clients(t3), out_root, run_id, "taxi_clients"))
-
-    refuse_if_any(integrity.text_lengths(clients3, "taxi_clients", CLIENTS.lengths), "clients break a length")
-    refuse_if_any(integrity.reference_violations(t["taxi_courses"], "taxi_courses", "client_id", clients3),
-                  "a ride would lose its client")
-
-    n_before = t["taxi_clients"].count()
-    n1, n2, n3 = clients1.count(), cars2.count(), clients3.count()
-    steps = spark.createDataFrame([
-        (1, "taxi_clients", "insert", n1 - n_before, n1),
-        (2, "taxi_cars", "update", matched.count(), n2),
-        (3, "taxi_clients", "delete", n1 - n3, n3),
-    ], STEPS_SCHEMA)
-    commits.stage(steps.coalesce(1), out_root, run_id, "_steps/report")
-    commits.commit(spark, out_root, run_id, ["taxi_clients", "taxi_cars"])
-    return spark.read.parquet(f"{out_root}/{run_id}/_steps/report")
+    steps = [
+        Step("taxi_clients", "insert", changes.insert_clients),
+        Step("taxi_cars", "update", changes.update_condition,
+             lambda t: t["taxi_cars"].where(changes.worn_condition())),
+        Step("taxi_clients", "delete", changes.delete_idle_clients),
+    ]
+
+    def audits(final):
+        return [
+            (integrity.text_lengths(final["taxi_clients"], "taxi_clients", CLIENTS.lengths), "clients break a length"),
+            (integrity.reference_violations(final["taxi_courses"], "taxi_courses", "client_id",
+                                            final["taxi_clients"]), "a ride would lose its client"),
+        ]
+    return run_steps(spark, load_in_memory(raw, TABLES), steps, out_root, audits)
