@@ -84,7 +84,7 @@ def delete_unmatched(target: DataFrame, child_keys: DataFrame, on: str, child_on
 
     Without ``cond`` the survivors are a left-semi join. With ``cond`` the
     child keys are first reduced to distinct values (map-side combined), then
-    joined back as a flag, so every target row is judged once.
+    joined back as a flag, so every target row is assessed once.
     """
     keys = child_keys.select(F.col(child_on).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
     if cond is None:

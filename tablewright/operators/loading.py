@@ -4,7 +4,7 @@ For each table, in parent-before-child order:
 
 1. bind the raw rows to the declared schema;
 2. collapse exact repeated rows (bags such as bridge tables keep them);
-3. judge every row once, collecting all the reasons it breaks a rule: a NULL
+3. assess every row once, collecting all the reasons it breaks a rule: a NULL
    in a required column, a text over its character limit, an id held by rows
    with different values (every version is rejected), a value that repeats
    another ignoring case and accents (the smallest id keeps it), or a non-NULL
@@ -54,7 +54,7 @@ def _row_key(spec: TableSpec) -> Column:
                               for c in spec.columns])
 
 
-def judge(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+def assess(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``_reasons`` (array of rule names broken) to each row.
 
     ``rows`` are the de-duplicated rows (or all rows of a bag); ``parents``
@@ -65,25 +65,25 @@ def judge(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) ->
         reasons.append(F.when(F.col(c).isNull(), F.lit(f"null {c}")))
     for c, n in spec.lengths.items():
         reasons.append(F.when(F.char_length(c) > n, F.lit(f"{c} longer than {n}")))
-    judged = rows
+    assessed = rows
     if spec.key and not spec.bag:
         by_key = Window.partitionBy(*spec.key)
-        judged = judged.withColumn("_versions", F.count(F.lit(1)).over(by_key))
+        assessed = assessed.withColumn("_versions", F.count(F.lit(1)).over(by_key))
         reasons.append(F.when(F.col("_versions") > 1, F.lit("id repeated with other values")))
     for c in spec.unique_ci:
         spellings = (rows.where(F.col(c).isNotNull()).groupBy(c)
                      .agg(F.min(spec.key[0]).alias("_first")))
         keepers = spellings.withColumn("_keeper_" + c, F.min("_first").over(Window.partitionBy(ci(c))))
-        judged = judged.join(keepers.select(c, "_keeper_" + c), c, "left")
+        assessed = assessed.join(keepers.select(c, "_keeper_" + c), c, "left")
         reasons.append(F.when(F.col(spec.key[0]) > F.col("_keeper_" + c), F.lit(f"{c} not unique")))
     for i, ref in enumerate(spec.references):
         flag = f"_ref{i}"
         keys = (parents[ref.parent].select(F.col(ref.parent_column).alias(flag + "_k"))
                 .where(F.col(flag + "_k").isNotNull()).distinct().withColumn(flag, F.lit(True)))
-        judged = judged.join(keys, F.col(ref.column) == F.col(flag + "_k"), "left")
+        assessed = assessed.join(keys, F.col(ref.column) == F.col(flag + "_k"), "left")
         reasons.append(F.when(F.col(ref.column).isNotNull() & F.col(flag).isNull(),
                               F.lit(f"unknown {ref.column}")))
-    return judged.select(*spec.columns, F.array_compact(F.array(*reasons)).alias("_reasons"))
+    return assessed.select(*spec.columns, F.array_compact(F.array(*reasons)).alias("_reasons"))
 
 
 def dependency_levels(specs: Mapping[str, TableSpec]) -> list[list[str]]:
@@ -105,17 +105,17 @@ def _load_one(spark: SparkSession, name: str, spec: TableSpec, raw: DataFrame, l
               out_root: str, run_id: str) -> tuple[tuple, DataFrame]:
     rows = bind(raw, spec)
     distinct = rows if spec.bag else rows.distinct()
-    # Judged once, kept for the two writes; a lost block is recomputed from the lineage.
-    judged = judge(distinct, spec, loaded).persist(StorageLevel.MEMORY_AND_DISK)
+    # Assessed once, kept for the two writes; a lost block is recomputed from the lineage.
+    assessed = assess(distinct, spec, loaded).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good_path = commits.stage(judged.where(F.size("_reasons") == 0).select(*spec.columns),
+        good_path = commits.stage(assessed.where(F.size("_reasons") == 0).select(*spec.columns),
                                   out_root, run_id, name)
-        bad = judged.where(F.size("_reasons") > 0).select(
+        bad = assessed.where(F.size("_reasons") > 0).select(
             F.lit(name).alias("table_name"), _row_key(spec).alias("row_key"),
             F.concat_ws("; ", "_reasons").alias("reason"))
         bad_path = commits.stage(bad, out_root, run_id, f"{QUARANTINE}/table={name}")
     finally:
-        judged.unpersist()
+        assessed.unpersist()
     good = spark.read.parquet(good_path)
     ok, rejected, read = good.count(), spark.read.parquet(bad_path).count(), raw.count()
     return (name, read, read - ok - rejected, rejected, ok), good
@@ -156,5 +156,5 @@ def load_in_memory(raw: Mapping[str, DataFrame], specs: Mapping[str, TableSpec])
     for name, spec in specs.items():
         rows = bind(raw[name], spec)
         distinct = rows if spec.bag else rows.distinct()
-        loaded[name] = judge(distinct, spec, loaded).where(F.size("_reasons") == 0).select(*spec.columns)
+        loaded[name] = assess(distinct, spec, loaded).where(F.size("_reasons") == 0).select(*spec.columns)
     return loaded
