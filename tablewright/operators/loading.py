@@ -67,8 +67,10 @@ def assess(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -
         reasons.append(F.when(F.char_length(c) > n, F.lit(f"{c} longer than {n}")))
     assessed = rows
     if spec.key and not spec.bag:
-        by_key = Window.partitionBy(*spec.key)
-        assessed = assessed.withColumn("_versions", F.count(F.lit(1)).over(by_key))
+        # Versions per key as an aggregate joined back (not a window), so a key
+        # held by a large share of the rows is combined map-side.
+        versions = rows.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_versions"))
+        assessed = assessed.join(versions, list(spec.key), "left")
         reasons.append(F.when(F.col("_versions") > 1, F.lit("id repeated with other values")))
     for c in spec.unique_ci:
         spellings = (rows.where(F.col(c).isNotNull()).groupBy(c)
