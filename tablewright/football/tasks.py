@@ -133,6 +133,7 @@ def insert_coaches(t: Tables) -> DataFrame:
         F.char_length("first_name").alias("coach_level"))
     refuse_if_any(integrity.text_lengths(new, "coaches", COACHES.lengths, id_col="_src"),
                   "coach insert breaks a length limit")
+    refuse_if_any(new.where(F.col("salary").isNull()), "coach insert leaves a salary empty")
     refuse_if_any(new.where(F.col("salary").try_cast("decimal(10,2)").isNull()),
                   "coach insert overflows the salary type")
     numbered = changes.assign_ids(new.withColumn("id", F.lit(None).cast("bigint")), ["_src"],
