@@ -142,10 +142,12 @@ def course_details(t: Tables) -> DataFrame:
     c = t["taxi_courses"]
     addresses = t["taxi_addresses"].select(F.col("id").alias("from_address_id"), F.col("name").alias("name"))
     clients = t["taxi_clients"].select(F.col("id").alias("client_id"), "full_name")
-    cars_ = t["taxi_cars"].select(F.col("id").alias("car_id"), "make", "model", "category_id")
     cats = t["taxi_categories"].select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
-    joined = (c.join(addresses, "from_address_id").join(clients, "client_id")
-              .join(cars_, "car_id").join(cats, "category_id"))
+    # Cars meet their categories first (dimension to dimension), so the rides
+    # are joined three times instead of four.
+    cars_ = (t["taxi_cars"].select(F.col("id").alias("car_id"), "make", "model", "category_id")
+             .join(cats, "category_id"))
+    joined = c.join(addresses, "from_address_id").join(clients, "client_id").join(cars_, "car_id")
     return joined.orderBy("id").select("name", day_or_night(F.col("start")).alias("day_time"), "bill",
                                        "full_name", "make", "model", "category_name")
 
@@ -166,10 +168,11 @@ def courses_by_address(t: Tables, address_name: str) -> DataFrame:
     addresses = (t["taxi_addresses"].where(ci_equals("name", address_name))
                  .select(F.col("id").alias("from_address_id"), "name"))
     clients = t["taxi_clients"].select(F.col("id").alias("client_id"), F.col("full_name").alias("full_names"))
-    cars_ = t["taxi_cars"].select(F.col("id").alias("car_id"), "make", "condition", "category_id")
     cats = t["taxi_categories"].select(F.col("id").alias("category_id"), F.col("name").alias("cat_name"))
+    cars_ = (t["taxi_cars"].select(F.col("id").alias("car_id"), "make", "condition", "category_id")
+             .join(cats, "category_id"))
     joined = (t["taxi_courses"].join(addresses, "from_address_id").join(clients, "client_id")
-              .join(cars_, "car_id").join(cats, "category_id"))
+              .join(cars_, "car_id"))
     return (joined.orderBy(ci("make"), ci("full_names"))
             .select("name", "full_names", bill_level(F.col("bill")).alias("level_of_bill"),
                     "make", "condition", "cat_name"))
