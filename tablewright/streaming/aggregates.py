@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from tablewright.streaming.changelog import batch_writer, latest_by_key, read_log, run_until_caught_up
 
-# Rides may arrive this late and must still count in their hour.
-RIDE_LATENESS = "3 days"
+# Late rides run up to 3 days behind, but repeated deliveries of a ride can
+# arrive months after it and must still count in their hour. Hourly state is
+# 24 rows per day, so a year of accepted lateness costs under 9,000 rows.
+RIDE_LATENESS = "366 days"
 # Comments may arrive long after later-dated ones; daily state is one row per day,
 # so a long lateness is cheap.
 COMMENT_LATENESS = "366 days"

@@ -142,3 +142,21 @@ def test_ingest_keeps_the_last_valid_delivery(spark, odd, tmp_path):
         if ok:
             expected[r.id] = (r.id, r.from_address_id, r.start, r.bill, r.car_id, r.client_id)
     assert got == expected
+
+
+def test_hourly_windows_keep_late_rides_across_batches(spark, odd, tmp_path):
+    """Rides arrive in file order over many micro-batches; late ones still count."""
+    staged, src = tmp_path / "staged", tmp_path / "src"
+    _split_rides(spark, odd, str(staged), 6)
+    os.makedirs(src)
+    for i in range(6):
+        for f in os.listdir(staged / f"part{i}"):
+            if f.endswith(".parquet"):
+                os.link(staged / f"part{i}" / f, src / f"{i}-{f}")
+    rides = stream_folder(spark, str(src), TAXI["taxi_courses"], max_files_per_trigger=1)
+    got = {r.window_start: (r.rides, r.total_bill)
+           for r in aggregates.hourly_rides(spark, rides, str(tmp_path / "work")).collect()}
+    whole = spark.read.parquet(f"{odd}/taxi_courses.parquet").groupBy(
+        F.date_trunc("hour", "start").alias("h")).agg(F.count(F.lit(1)).alias("n"), F.sum("bill").alias("s"))
+    want = {r.h: (r.n, r.s) for r in whole.collect()}
+    assert got == want
