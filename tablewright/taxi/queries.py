@@ -121,8 +121,8 @@ def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return reports.repeated_deliveries(load(spark, root))
 
 
-def late_rides(spark: SparkSession, root: str) -> DataFrame:
-    """Rides that arrived after a ride with a later start, with how far behind they are."""
+def late_rides(spark: SparkSession, root: str, min_behind_seconds: int = 86400) -> DataFrame:
+    """Rides delivered after a ride starting more than a day later (copies, late reports)."""
     rides = load(spark, root)["taxi_courses"].withColumns({
         "_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-    return reports.late_rides(rides)
+    return reports.late_rides(rides, min_behind_seconds)

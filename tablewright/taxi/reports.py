@@ -280,8 +280,9 @@ def repeated_deliveries(t: Tables) -> DataFrame:
         F.when(F.col("versions") == 1, F.lit("exact copies")).otherwise(F.lit("corrected")).alias("kind"))
 
 
-def late_rides(rides: DataFrame, chunk_rows: int = 1 << 16) -> DataFrame:
-    """Rides whose start is earlier than the latest start delivered before them.
+def late_rides(rides: DataFrame, min_behind_seconds: int = 0, chunk_rows: int = 1 << 16) -> DataFrame:
+    """Rides whose start is more than ``min_behind_seconds`` earlier than the latest start
+    delivered before them.
 
     ``rides`` carries the delivery position (``_file``, ``_row``). A running
     maximum over the whole feed would need one ordered task; instead the feed
@@ -298,6 +299,6 @@ def late_rides(rides: DataFrame, chunk_rows: int = 1 << 16) -> DataFrame:
     with_max = (pos.withColumn("_in", F.max("start").over(inside))
                 .join(F.broadcast(before_chunk), ["_file", "_chunk"]))
     latest = F.greatest("_in", "_prev")
-    late = with_max.where(F.col("start") < latest)
-    return late.select("id", "start", latest.alias("latest_before"),
-                       (F.unix_timestamp(latest) - F.unix_timestamp("start")).alias("behind_seconds"))
+    behind = F.unix_timestamp(latest) - F.unix_timestamp("start")
+    late = with_max.where((F.col("start") < latest) & (behind >= min_behind_seconds))
+    return late.select("id", "start", latest.alias("latest_before"), behind.alias("behind_seconds"))

@@ -26,5 +26,8 @@ def test_late_rides_match_a_running_maximum(spark, odd):
         if r.start is not None and (latest is None or r.start > latest):
             latest = r.start
     for chunk in (7, 1000, 1 << 16):
-        got = {(r.id, r.start, r.latest_before) for r in reports.late_rides(rides, chunk).collect()}
+        got = {(r.id, r.start, r.latest_before) for r in reports.late_rides(rides, 0, chunk).collect()}
         assert got == want
+    day = 86400
+    far = {(r.id, r.start, r.latest_before) for r in reports.late_rides(rides, day, 500).collect()}
+    assert far == {w for w in want if (w[2] - w[1]).total_seconds() >= day}
