@@ -297,7 +297,7 @@ def late_rides(rides: DataFrame, min_behind_seconds: int = 0, chunk_rows: int =
     before_chunk = chunk_max.withColumn("_prev", F.max("_cmax").over(order)).select("_file", "_chunk", "_prev")
     inside = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     with_max = (pos.withColumn("_in", F.max("start").over(inside))
-                .join(F.broadcast(before_chunk), ["_file", "_chunk"]))
+                .join(before_chunk, ["_file", "_chunk"]))
     latest = F.greatest("_in", "_prev")
     behind = F.unix_timestamp(latest) - F.unix_timestamp("start")
     late = with_max.where((F.col("start") < latest) & (behind >= min_behind_seconds))

@@ -160,3 +160,14 @@ def test_hourly_windows_keep_late_rides_across_batches(spark, odd, tmp_path):
         F.date_trunc("hour", "start").alias("h")).agg(F.count(F.lit(1)).alias("n"), F.sum("bill").alias("s"))
     want = {r.h: (r.n, r.s) for r in whole.collect()}
     assert got == want
+
+
+def test_readers_see_the_latest_commit_only(spark, tmp_path):
+    root = str(tmp_path / "published")
+    first, second, unfinished = commits.new_run_id(), commits.new_run_id(), commits.new_run_id()
+    commits.stage(spark.createDataFrame([(1,)], "v int"), root, first, "t")
+    commits.commit(spark, root, first, ["t"])
+    commits.stage(spark.createDataFrame([(2,)], "v int"), root, second, "_steps/1_t")
+    commits.commit(spark, root, second, {"t": "_steps/1_t"})
+    commits.stage(spark.createDataFrame([(3,)], "v int"), root, unfinished, "t")
+    assert [r.v for r in commits.read_committed(spark, root, "t").collect()] == [2]
