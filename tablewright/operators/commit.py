@@ -1,7 +1,8 @@
 """All-or-nothing publication of several tables.
 
 A job stages every output table under ``<root>/<run_id>/`` and only then appends
-one row to the commit log ``<root>/_commits``. Readers resolve a table through
+one row to the commit log ``<root>/_commits`` with the next sequence number
+(one writer per root). Readers resolve a table through
 the latest committed run, so a job that stops half-way leaves nothing visible
 and a rerun simply stages and commits again. Inputs are never overwritten:
 each run writes to its own folder.
@@ -35,14 +36,19 @@ def commit(spark: SparkSession, root: str, run_id: str, names: list[str] | dict[
     table name to the folder (relative to the run) that holds it.
     """
     tables = names if isinstance(names, dict) else {n: n for n in names}
-    row = [(run_id, json.dumps(tables, sort_keys=True), int(time.time() * 1000))]
-    log = spark.createDataFrame(row, "run_id string, tables string, committed_ms bigint")
+    try:
+        last = spark.read.parquet(f"{root}/_commits").agg(F.max("seq").alias("m")).first()["m"]
+    except Exception:
+        last = None
+    seq = 0 if last is None else last + 1
+    row = [(seq, run_id, json.dumps(tables, sort_keys=True), int(time.time() * 1000))]
+    log = spark.createDataFrame(row, "seq bigint, run_id string, tables string, committed_ms bigint")
     log.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
 
 
 def _latest(spark: SparkSession, root: str):
     log = spark.read.parquet(f"{root}/_commits")
-    last = log.orderBy(F.col("committed_ms").desc(), F.col("run_id").desc()).first()
+    last = log.orderBy(F.col("seq").desc()).first()
     if last is None:
         raise FileNotFoundError(f"nothing committed under {root}")
     return last
