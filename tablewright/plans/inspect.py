@@ -18,11 +18,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 
-def physical_plan(df: DataFrame) -> str:
-    """The formatted physical plan, as ``explain('formatted')`` prints it."""
+def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan as ``explain(mode)`` prints it (``formatted`` or ``simple``)."""
     buf = io.StringIO()
     with redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()
 
 
@@ -41,6 +41,27 @@ class PlanFindings:
         return not (self.python_udfs or self.cartesian_products or self.nested_loop_joins)
 
 
+def _bracket_groups(text: str) -> int:
+    depth, groups = 0, 0
+    for ch in text:
+        if ch == "[":
+            groups += depth == 0
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+    return groups
+
+
+def _unpartitioned_windows(simple_plan: str) -> int:
+    """Window operators printed without a partition spec (``Window [exprs], [order]``)."""
+    count = 0
+    for line in simple_plan.splitlines():
+        found = re.search(r"(?:^|[-+: ])Window (\[.*)$", line)
+        if found and _bracket_groups(found.group(1)) < 3:
+            count += 1
+    return count
+
+
 def inspect_plan(df: DataFrame) -> PlanFindings:
     plan = physical_plan(df)
     tree = plan.split("\n\n")[0]
@@ -48,7 +69,7 @@ def inspect_plan(df: DataFrame) -> PlanFindings:
         python_udfs=len(re.findall(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", tree)),
         cartesian_products=tree.count("CartesianProduct"),
         nested_loop_joins=tree.count("BroadcastNestedLoopJoin"),
-        unpartitioned_windows=len(re.findall(r"Window \[[^\n]*\], \[\]", plan)),
+        unpartitioned_windows=_unpartitioned_windows(physical_plan(df, "simple")),
         scans=len(re.findall(r"Scan parquet", tree)),
         shuffles=len(re.findall(r"Exchange hashpartitioning|Exchange rangepartitioning", tree)),
         broadcasts=tree.count("BroadcastExchange"),

@@ -287,14 +287,21 @@ def late_rides(rides: DataFrame, min_behind_seconds: int = 0, chunk_rows: int =
     ``rides`` carries the delivery position (``_file``, ``_row``). A running
     maximum over the whole feed would need one ordered task; instead the feed
     is cut into chunks of ``chunk_rows`` consecutive rows. Each chunk's maximum
-    start is computed in parallel, a prefix maximum runs over the small chunk
-    table, and the running maximum inside each chunk is a window partitioned
-    by chunk, so no task holds more than one chunk.
+    start is computed in parallel; prefix maxima run per file over its chunks
+    and then over the files (one row per file); the running maximum inside a
+    chunk is a window partitioned by chunk, so no task holds more than one
+    chunk of rides.
     """
     pos = rides.withColumn("_chunk", F.floor(F.col("_row") / chunk_rows))
     chunk_max = pos.groupBy("_file", "_chunk").agg(F.max("start").alias("_cmax"))
-    order = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before_chunk = chunk_max.withColumn("_prev", F.max("_cmax").over(order)).select("_file", "_chunk", "_prev")
+    earlier = Window.unboundedPreceding
+    in_file = Window.partitionBy("_file").orderBy("_chunk").rowsBetween(earlier, -1)
+    # Files are delivered in name order; the prefix over files runs on one row per file.
+    over_files = Window.orderBy("_file").rowsBetween(earlier, -1)
+    file_prev = (chunk_max.groupBy("_file").agg(F.max("_cmax").alias("_fmax"))
+                 .withColumn("_fprev", F.max("_fmax").over(over_files)).select("_file", "_fprev"))
+    before_chunk = (chunk_max.withColumn("_cprev", F.max("_cmax").over(in_file)).join(file_prev, "_file")
+                    .select("_file", "_chunk", F.greatest("_cprev", "_fprev").alias("_prev")))
     inside = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     with_max = (pos.withColumn("_in", F.max("start").over(inside))
                 .join(before_chunk, ["_file", "_chunk"]))
