@@ -171,3 +171,31 @@ def test_readers_see_the_latest_commit_only(spark, tmp_path):
     commits.commit(spark, root, second, {"t": "_steps/1_t"})
     commits.stage(spark.createDataFrame([(3,)], "v int"), root, unfinished, "t")
     assert [r.v for r in commits.read_committed(spark, root, "t").collect()] == [2]
+
+
+def test_ingest_compaction_keeps_the_same_table(spark, odd, tmp_path):
+    staged, src = tmp_path / "staged", tmp_path / "src"
+    _split_rides(spark, odd, str(staged), 3)
+    os.makedirs(src)
+    work = str(tmp_path / "ingest")
+
+    def arrive(i):
+        for f in os.listdir(staged / f"part{i}"):
+            if f.endswith(".parquet"):
+                os.link(staged / f"part{i}" / f, src / f"{i}-{f}")
+
+    def run():
+        rides = stream_folder(spark, str(src), TAXI["taxi_courses"], max_files_per_trigger=1, with_position=True)
+        return {r.id: tuple(r) for r in ingest.ingest_courses(spark, rides, odd, work).collect()}
+
+    arrive(0)
+    arrive(1)
+    before = run()
+    ingest.compact(spark, work)
+    assert {r.id: tuple(r) for r in ingest.current_rides(spark, work).collect()} == before
+    arrive(2)
+    after_compaction = run()
+    fresh_work = str(tmp_path / "fresh")
+    rides = stream_folder(spark, str(src), TAXI["taxi_courses"], with_position=True)
+    fresh = {r.id: tuple(r) for r in ingest.ingest_courses(spark, rides, odd, fresh_work).collect()}
+    assert after_compaction == fresh
