@@ -89,3 +89,7 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_changes(spark: SparkSession, root: str) -> DataFrame:
     return jobs.apply_changes(spark, load(spark, root), new_run_dir(spark, "photos_apply_changes"))
+
+
+def repeated_likes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.repeated_likes(load(spark, root))

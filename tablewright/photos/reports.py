@@ -126,3 +126,15 @@ def user_engagement(t: Tables) -> DataFrame:
         "user_id", "username",
         F.coalesce("photos_linked", F.lit(0)).cast("bigint").alias("photos_linked"),
         F.coalesce("likes_given", F.lit(0)).cast("bigint").alias("likes_given"))
+
+
+def repeated_likes(t: Tables) -> DataFrame:
+    """(photo, user) pairs liked more than once, with how many like rows each has.
+
+    Such repeats inflate like-row counts but not distinct-liker counts; the
+    pairs are grouped with a map-side-combined aggregate, so a popular photo
+    is spread over its many users.
+    """
+    pairs = t["photo_likes"].where(F.col("photo_id").isNotNull() & F.col("user_id").isNotNull())
+    counted = pairs.groupBy("photo_id", "user_id").agg(F.count(F.lit(1)).alias("likes"))
+    return counted.where(F.col("likes") > 1)

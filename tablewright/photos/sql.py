@@ -104,3 +104,9 @@ SELECT CAST((SELECT coalesce(max(id), 0) FROM photo_addresses) + row_number() OV
        u.username, u.password, u.ip, CAST(u.age AS BIGINT)
 FROM photo_users u WHERE upper(u.gender) = 'M'
 """
+
+REPEATED_LIKES = """
+SELECT photo_id, user_id, CAST(count(*) AS BIGINT) AS likes
+FROM photo_likes WHERE photo_id IS NOT NULL AND user_id IS NOT NULL
+GROUP BY photo_id, user_id HAVING count(*) > 1
+"""

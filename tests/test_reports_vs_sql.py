@@ -48,6 +48,8 @@ CASES = [
     ("delete_addresses", photos.delete_addresses, photos_sql.DELETE_ADDRESSES),
     ("modify_user", photos.modify_user, photos_sql.MODIFY_USER),
     ("bump_views", photos.bump_views, photos_sql.BUMP_VIEWS),
+    ("repeated_likes", photos.repeated_likes, photos_sql.REPEATED_LIKES),
+    ("repeated_deliveries", taxi.repeated_deliveries, taxi_sql.REPEATED_DELIVERIES),
     ("unique_usernames", audits.unique_usernames, audit_sql.UNIQUE_USERNAMES),
     ("primary_keys", audits.primary_keys, audit_sql.PRIMARY_KEYS),
     ("foreign_keys", audits.foreign_keys, audit_sql.FOREIGN_KEYS),
