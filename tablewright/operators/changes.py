@@ -21,6 +21,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import shared_root
+
 
 def _truth(cond: Column) -> Column:
     """SQL WHERE semantics: NULL counts as false."""
@@ -118,6 +120,7 @@ def assign_ids(rows: DataFrame, order_by: Sequence[str], start: Column | int,
     staged = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
+    shared_root(rows.sparkSession)
     staged = staged.checkpoint(eager=True)
     per_part = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,16 +41,22 @@ def build_session(master: str | None = None, app_name: str = "tablewright",
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Jobs that write (loads, changes, streams) keep their outputs under the folder
-    the cluster names in ``spark.checkpoint.dir``. There is deliberately no
-    fallback to a machine-local temporary folder: on a cluster that would lose
-    data with the executor that wrote it.
+    Jobs that write (loads, changes, streams, id assignment) keep their files
+    under the folder the cluster names in ``spark.checkpoint.dir``. On a
+    cluster there is deliberately no fallback: a machine-local folder would
+    lose data with the executor that wrote it. In local mode, where one
+    machine's disk is the only storage, an unset setting gets a fresh scratch
+    folder for the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        root = tempfile.mkdtemp(prefix="tablewright-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
