@@ -54,3 +54,21 @@ _LIMITS = [
 TEXT_LENGTHS = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, id AS row_id, CAST(length({c}) AS INTEGER) AS length, "
     f"{n} AS max_length FROM {t} WHERE length({c}) > {n}" for t, c, n in _LIMITS)
+
+_REQUIRED = {
+    "taxi_categories": ["id", "name"], "taxi_addresses": ["id", "name"],
+    "taxi_clients": ["id", "full_name", "phone_number"],
+    "taxi_drivers": ["id", "first_name", "last_name", "age"],
+    "taxi_cars": ["id", "make", "year", "condition", "category_id"],
+    "taxi_courses": ["id", "from_address_id", "start", "car_id", "client_id"],
+    "photo_users": ["id", "username", "password", "email", "gender", "age", "job_title", "ip"],
+    "photo_addresses": ["id", "address", "town", "country", "user_id"],
+    "photos": ["id", "description", "date", "views"],
+    "photo_comments": ["id", "comment", "date", "photo_id"],
+    "photo_likes": ["id"],
+    "photo_users_photos": ["user_id", "photo_id"],
+}
+
+REQUIRED_COLUMNS = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) "
+    f"AS null_count FROM {t}" for t, cols in _REQUIRED.items() for c in cols) + "\n) WHERE null_count > 0"

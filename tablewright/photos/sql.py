@@ -110,3 +110,12 @@ SELECT photo_id, user_id, CAST(count(*) AS BIGINT) AS likes
 FROM photo_likes WHERE photo_id IS NOT NULL AND user_id IS NOT NULL
 GROUP BY photo_id, user_id HAVING count(*) > 1
 """
+
+USER_PHOTO_COUNTS_ALL = """
+WITH per_user AS (
+  SELECT u.username, count(up.user_id) AS n
+  FROM photo_users u LEFT JOIN photo_users_photos up ON up.user_id = u.id
+  WHERE u.username IS NOT NULL GROUP BY u.id, u.username)
+SELECT min(username) AS username, CAST(sum(n) AS INTEGER) AS count
+FROM per_user GROUP BY lower(strip_accents(username))
+"""

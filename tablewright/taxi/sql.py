@@ -150,3 +150,24 @@ SELECT id, CAST(sum(n) AS BIGINT) AS deliveries, CAST(count(*) AS BIGINT) AS ver
        CASE WHEN count(*) = 1 THEN 'exact copies' ELSE 'corrected' END AS kind
 FROM versions GROUP BY id HAVING sum(n) > 1
 """
+
+CLIENT_SURNAMES = """
+WITH c AS (
+  SELECT id, CASE WHEN strpos(full_name, ' ') = 0 THEN full_name
+                  ELSE regexp_extract(full_name, '.* (.*)$', 1) END AS surname
+  FROM taxi_clients WHERE full_name IS NOT NULL),
+per_client AS (
+  SELECT c.surname, count(r.client_id) AS rides FROM c LEFT JOIN taxi_courses r ON r.client_id = c.id
+  GROUP BY c.id, c.surname)
+SELECT min(surname) AS surname, CAST(count(*) AS BIGINT) AS clients, CAST(sum(rides) AS BIGINT) AS rides
+FROM per_client GROUP BY lower(strip_accents(surname))
+"""
+
+REGULAR_CLIENTS = """
+SELECT min(c.full_name) AS full_name, CAST(count(*) AS BIGINT) AS count_of_cars,
+       CAST(sum(r.bill) AS DECIMAL(20,2)) AS total_sum
+FROM taxi_clients c JOIN taxi_courses r ON r.client_id = c.id
+WHERE lower(strip_accents(substring(c.full_name, 2, 1))) = 'a'
+GROUP BY lower(strip_accents(c.full_name))
+HAVING count(*) > 1
+"""

@@ -51,6 +51,10 @@ CASES = [
     ("repeated_likes", photos.repeated_likes, photos_sql.REPEATED_LIKES),
     ("repeated_deliveries", taxi.repeated_deliveries, taxi_sql.REPEATED_DELIVERIES),
     ("unique_usernames", audits.unique_usernames, audit_sql.UNIQUE_USERNAMES),
+    ("required_columns", audits.required_columns, audit_sql.REQUIRED_COLUMNS),
+    ("client_surnames", taxi.client_surnames, taxi_sql.CLIENT_SURNAMES),
+    ("regular_clients", taxi.regular_clients, taxi_sql.REGULAR_CLIENTS),
+    ("user_photo_counts_all", photos.user_photo_counts_all, photos_sql.USER_PHOTO_COUNTS_ALL),
     ("primary_keys", audits.primary_keys, audit_sql.PRIMARY_KEYS),
     ("foreign_keys", audits.foreign_keys, audit_sql.FOREIGN_KEYS),
     ("text_lengths", audits.text_lengths, audit_sql.TEXT_LENGTHS),
