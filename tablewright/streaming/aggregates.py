@@ -12,9 +12,10 @@ emissions idempotently. The current result is the last emission per key.
 Event-time windows use a watermark equal to the lateness the job must
 accept; rows within it update their (still open) window, and windows older
 than the watermark are finalised and dropped from state. Watermarks need
-zoned timestamps, so the zone-less event times are read in the session zone
-(the library's sessions pin it to UTC) and window bounds are turned back into
-zone-less values the same way.
+zoned timestamps, so zone-less event times become instants through their
+epoch seconds (read as UTC wall-clock time) and window bounds come back the
+same way; hour and day windows therefore follow the stored wall clock
+whatever the session's time zone.
 """
 
 from __future__ import annotations
@@ -33,6 +34,16 @@ RIDE_LATENESS = "366 days"
 COMMENT_LATENESS = "366 days"
 
 
+def _instant(wall_clock: str) -> F.Column:
+    """A zone-less timestamp as the instant whose UTC wall clock it is."""
+    return F.timestamp_seconds(F.unix_timestamp(F.col(wall_clock)))
+
+
+def _wall_clock(instant: F.Column) -> F.Column:
+    """The UTC wall clock of an instant, as a zone-less timestamp."""
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def _run(updates: DataFrame, work_dir: str, name: str) -> str:
     log = f"{work_dir}/{name}/log"
     writer = updates.writeStream.outputMode("update").foreachBatch(batch_writer(log))
@@ -55,11 +66,11 @@ def courses_per_car(spark: SparkSession, rides: DataFrame, work_dir: str) -> Dat
 
 def hourly_rides(spark: SparkSession, rides: DataFrame, work_dir: str, lateness: str = RIDE_LATENESS) -> DataFrame:
     """Rides and bill total per clock hour of pickup, accepting rides up to ``lateness`` late."""
-    timed = rides.withColumn("_t", F.col("start").cast("timestamp"))
+    timed = rides.withColumn("_t", _instant("start"))
     updates = (timed.withWatermark("_t", lateness).groupBy(F.window("_t", "1 hour").alias("w"))
                .agg(F.count(F.lit(1)).alias("rides"), F.sum("bill").alias("total_bill"))
-               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                       F.col("w.end").cast("timestamp_ntz").alias("window_end"), "rides", "total_bill"))
+               .select(_wall_clock(F.col("w.start")).alias("window_start"),
+                       _wall_clock(F.col("w.end")).alias("window_end"), "rides", "total_bill"))
     log = _run(updates, work_dir, "hourly_rides")
     current = latest_by_key(read_log(spark, log, "window_start timestamp_ntz, window_end timestamp_ntz, "
                                      "rides bigint, total_bill decimal(20,2)"), ["window_start"])
@@ -70,10 +81,10 @@ def hourly_rides(spark: SparkSession, rides: DataFrame, work_dir: str, lateness:
 def comments_per_day(spark: SparkSession, comments: DataFrame, work_dir: str,
                      lateness: str = COMMENT_LATENESS) -> DataFrame:
     """Comments per calendar day of their date, accepting rows up to ``lateness`` late."""
-    timed = comments.withColumn("_t", F.col("date").cast("timestamp"))
+    timed = comments.withColumn("_t", _instant("date"))
     updates = (timed.withWatermark("_t", lateness).groupBy(F.window("_t", "1 day").alias("w"))
                .agg(F.count(F.lit(1)).alias("comments"))
-               .select(F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("day"), "comments"))
+               .select(F.to_date(_wall_clock(F.col("w.start"))).alias("day"), "comments"))
     log = _run(updates, work_dir, "comments_per_day")
     return latest_by_key(read_log(spark, log, "day date, comments bigint"), ["day"]).select("day", "comments")
 

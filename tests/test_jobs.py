@@ -199,3 +199,23 @@ def test_ingest_compaction_keeps_the_same_table(spark, odd, tmp_path):
     rides = stream_folder(spark, str(src), TAXI["taxi_courses"], with_position=True)
     fresh = {r.id: tuple(r) for r in ingest.ingest_courses(spark, rides, odd, fresh_work).collect()}
     assert after_compaction == fresh
+
+
+def test_windows_follow_the_stored_wall_clock_in_any_session_zone(spark, odd, tmp_path):
+    from tablewright.streaming import queries as stream_queries
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hours = {r.window_start: r.rides for r in stream_queries.hourly_rides_stream(spark, odd).collect()}
+        days = {r.day: r.comments for r in stream_queries.comments_per_day_stream(spark, odd).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    rides = spark.read.parquet(f"{odd}/taxi_courses.parquet")
+    want_hours = {r.h: r.n for r in rides.groupBy(F.date_trunc("hour", "start").alias("h"))
+                  .agg(F.count(F.lit(1)).alias("n")).collect()}
+    comments = spark.read.parquet(f"{odd}/photo_comments.parquet")
+    want_days = {r.d: r.n for r in comments.groupBy(F.to_date("date").alias("d"))
+                 .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert hours == want_hours
+    assert days == want_days
