@@ -31,8 +31,8 @@ STAR_KEYS, STAR_MATCHES = 6, 3
 # A shingle held by this many prefixes counts as frequent; the number rises with the
 # corpus so that at most MOST_FREQUENT shingles do.
 FREQUENT, MOST_FREQUENT = 16, 10_000_000
-# Frequent shingles pushed back make room for others, which are counted in turn.
-FREQUENCY_ROUNDS = 2
+# Share of frequent shingles from which on a text has all of its shingles counted.
+COMMONPLACE = 0.1
 # Matches a document may demand, the cost of verifying a pair in shingles sent, and
 # the chance partners of a rare shingle.
 MATCHES = np.array([1, 2, 3, 4, 6, 8, 12, 16])
@@ -110,40 +110,41 @@ def needed(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The shingles to compare and how many must match, for the frequencies in ``counts``."""
+def prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles to compare, rare ones first; more of them where candidates would cost more."""
     order = np.argsort(counts, kind="stable")
     least = needed(len(shingles), percent)
     matches = MATCHES[MATCHES <= least]
     length = len(shingles) - least + matches
     partners = np.concatenate([[0], np.cumsum(counts[order] + CHANCE)])[length]
-    best = int(np.argmin(length + PAIR_COST * partners / matches))
-    return shingles[order[: length[best]]], int(matches[best])
+    return shingles[order[: length[np.argmin(length + PAIR_COST * partners / matches)]]]
 
 
 def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], width: int, percent: int) -> DataFrame:
     """Replace the text by what the search needs, given the frequent shingles and their counts.
 
     These are the number of shingles, a hash of the set, its lowest hashes, the
-    prefix and the matches it demands.
+    prefix, and the shingles to count next: the prefix, or all shingles of a text
+    that consists of frequent ones for a good part.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def compute(column: pa.Array) -> dict:
         known, known_counts = shared.value
         sets = shingle_sets(texts(column), width)
-        chosen = []
+        chosen, counted = [], []
         for shingles in sets:
             counts = np.zeros(len(shingles))
             if len(known):
                 at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                 counts = np.where(known[at] == shingles, known_counts[at], 0)
-            chosen.append(prefix(shingles, counts, percent) if len(shingles) else (shingles, 0))
+            chosen.append(prefix(shingles, counts, percent) if len(shingles) else shingles)
+            first = counts[: len(shingles) - needed(len(shingles), percent) + 1]
+            counted.append(shingles if np.count_nonzero(first) > COMMONPLACE * len(first) else chosen[-1])
         return {"n_shingles": [len(s) for s in sets], "class": _classes(sets), "lowest": [s[:STAR_KEYS] for s in sets],
-                "prefix": [p for p, _ in chosen], "matches": [m for _, m in chosen]}
+                "prefix": chosen, "counted": counted}
 
-    return map_text(docs, "text", compute, "n_shingles long, class long, lowest array<long>, prefix array<long>, matches int",
-                    keep_text=False)
+    return map_text(docs, "text", compute, "n_shingles long, class long, lowest array<long>, prefix array<long>, counted array<long>", keep_text=False)
 
 
 def _classes(sets: list[np.ndarray]) -> np.ndarray:
@@ -175,10 +176,10 @@ def _verified(pairs: DataFrame, originals: DataFrame, docs: DataFrame, width: in
     return stage(sides.mapInArrow(check, "a long, b long"), "similar-pairs")
 
 
-def _frequent(prefixes: DataFrame, known: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """``known`` frequent shingles and those of the given prefixes, sorted, with their counts."""
-    total = prefixes.agg(F.sum(F.size("prefix"))).first()[0] or 0
-    counts = prefixes.select(F.explode("prefix").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+def _frequent(rows: DataFrame, column: str, known: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``known`` frequent shingles and those in an array ``column``, sorted, with their counts."""
+    total = rows.agg(F.sum(F.size(column))).first()[0] or 0
+    counts = rows.select(F.explode(column).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     found = counts.where(F.col("n") >= max(FREQUENT, total // MOST_FREQUENT)).toArrow()
     token = np.concatenate([found["token"].to_numpy(), known[0]])
     count = np.concatenate([found["n"].to_numpy(), known[1]])
@@ -195,15 +196,27 @@ def _star_pairs(classes: DataFrame) -> DataFrame:
     return stage(shared.where(F.col("count") >= STAR_MATCHES).select("a", "b"), "star-pairs")
 
 
-def _prefix_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
-    """(a, b): classes of different groups that share enough of their prefixes."""
-    tokens = prefixes.select("a", "group", "n", "matches", F.explode("prefix").alias("token"))
+def _prefix_pairs(prefixes: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+    """(a, b): classes of different groups that share enough of their prefixes.
+
+    Sets of n and m shingles that are similar enough have a known least overlap,
+    so each can miss at most the rest, and the part of the prefixes beyond that
+    must be shared. Documents with fewer shingles known to other groups than a
+    partner of some size would need are not paired with it at all.
+    """
+    rows = prefixes.join(grouped, "key")
+    tokens = rows.select("a", "group", F.explode("prefix").alias("token"))
     between = tokens.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    near = stage(tokens.join(between.select("token"), "token"), "shared-shingles")
-    other = near.toDF("token", "b", "group_b", "n_b", "matches_b")
-    fits = percent * F.greatest("n", "n_b") <= 100 * F.least("n", "n_b")
-    shared = near.join(other, "token").where((F.col("a") < F.col("b")) & (F.col("group") != F.col("group_b")) & fits)
-    counted = shared.groupBy("a", "b", F.least("matches", "matches_b").alias("least")).count()
+    known = tokens.select("a", "token").join(between.select("token"), "token").groupBy("a").agg(F.collect_list("token").alias("known"))
+    sizes = rows.select("a", "group", "n", (F.col("n") - F.size("prefix")).alias("rest"))
+    near = stage(known.join(sizes, "a").select("a", "group", "n", "rest", F.size("known").alias("s"), F.explode("known").alias("token")),
+                 "shared-shingles")
+    other = near.toDF("b", "group_b", "n_b", "rest_b", "s_b", "token")
+    overlap = F.ceil(percent * (F.col("n") + F.col("n_b")) / (100 + percent))
+    least = overlap - F.greatest("rest", "rest_b")
+    fits = (percent * F.greatest("n", "n_b") <= 100 * F.least("n", "n_b")) & (F.least("s", "s_b") >= least)
+    shared = near.join(other, (near.token == other.token) & (F.col("a") < F.col("b")) & (F.col("group") != F.col("group_b")) & fits)
+    counted = shared.groupBy("a", "b", least.alias("least")).count()
     return stage(counted.where("count >= least").select("a", "b"), "prefix-pairs")
 
 
@@ -217,7 +230,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     """
     plain = take(docs, key, text).toDF("key", "text")
     frequent = (np.zeros(0, np.int64), np.zeros(0, np.int64))
-    base = stage(_prefixes(plain, frequent, width, percent), "signatures")
+    base = stage(_prefixes(plain, frequent, width, percent).drop("counted"), "signatures")
     classes = stage(base.where("n_shingles > 0 AND key IS NOT NULL").groupBy(F.col("class").alias("a")).agg(
         F.count(F.lit(1)).alias("copies"), F.min("key").alias("key"), F.max("n_shingles").alias("n"),
         F.max("lowest").alias("lowest")), "classes")
@@ -226,12 +239,11 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     grouped = classes.join(groups.toDF("a", "root"), "a", "left").select(
         "key", "a", "n", F.coalesce("root", "a").alias("group"))
 
-    prefixes = base
-    for _ in range(FREQUENCY_ROUNDS):
-        frequent = _frequent(prefixes, frequent)
-        prefixes = stage(_prefixes(plain, frequent, width, percent).select("key", "prefix", "matches"), "prefixes")
-    prefixes = prefixes.join(grouped, "key")
-    links = _verified(_prefix_pairs(prefixes, percent), classes, plain, width, percent)
+    frequent = _frequent(base, "prefix", frequent)
+    again = stage(_prefixes(plain, frequent, width, percent).select("counted"), "counted")
+    frequent = _frequent(again, "counted", frequent)
+    prefixes = stage(_prefixes(plain, frequent, width, percent).select("key", "prefix"), "prefixes")
+    links = _verified(_prefix_pairs(prefixes, grouped, percent), classes, plain, width, percent)
 
     roots = connected_components(stars.unionAll(links)).toDF("a", "root")
     linked = stage(classes.join(roots, "a", "left").select("a", "key", F.coalesce("root", "a").alias("root")), "classes")
