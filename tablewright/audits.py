@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import photos, taxi
-from tablewright.functions.text import ci_equals
 from tablewright.operators import integrity
 from tablewright.photos.specs import TABLES as PHOTO_TABLES
 from tablewright.taxi.specs import TABLES as TAXI_TABLES
@@ -51,6 +50,6 @@ def foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 def delete_restrict(spark: SparkSession, root: str) -> DataFrame:
     """(id, rides): cars in condition C that rides still reference, so cannot be deleted."""
     t = taxi.load(spark, root)
-    retiring = t["taxi_cars"].where(ci_equals("condition", RETIRED_CONDITION))
+    retiring = t["taxi_cars"].where(F.upper("condition") == RETIRED_CONDITION)
     refused = integrity.delete_restrict(retiring, t["taxi_courses"], "car_id")
     return refused.select("id", F.col("rows").alias("rides"))

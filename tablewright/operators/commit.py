@@ -17,6 +17,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.sources.reader import read_if_written
+
+COMMIT_COLUMNS = "seq bigint, run_id string, tables string, committed_ms bigint"
+
 
 def new_run_id() -> str:
     return f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
@@ -36,16 +40,18 @@ def commit(spark: SparkSession, root: str, run_id: str, names: list[str] | dict[
     table name to the folder (relative to the run) that holds it.
     """
     tables = names if isinstance(names, dict) else {n: n for n in names}
-    try:
-        last = spark.read.parquet(f"{root}/_commits").agg(F.max("seq").alias("m")).first()["m"]
-    except Exception:
-        last = None
+    last = read_if_written(spark, f"{root}/_commits", COMMIT_COLUMNS).agg(F.max("seq").alias("m")).first()["m"]
     seq = 0 if last is None else last + 1
     row = [(seq, run_id, json.dumps(tables, sort_keys=True), int(time.time() * 1000))]
-    log = spark.createDataFrame(row, "seq bigint, run_id string, tables string, committed_ms bigint")
+    log = spark.createDataFrame(row, COMMIT_COLUMNS)
     log.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
 
 
+def is_empty(spark: SparkSession, root: str) -> bool:
+    """Whether nothing has been committed under ``root`` yet."""
+    return read_if_written(spark, f"{root}/_commits", COMMIT_COLUMNS).isEmpty()
+
+
 def _latest(spark: SparkSession, root: str):
     log = spark.read.parquet(f"{root}/_commits")
     last = log.orderBy(F.col("seq").desc()).first()

@@ -21,7 +21,8 @@ table is staged.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -78,7 +79,7 @@ def assess(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -
         keepers = spellings.withColumn("_keeper_" + c, F.min("_first").over(Window.partitionBy(ci(c))))
         assessed = assessed.join(keepers.select(c, "_keeper_" + c), c, "left")
         reasons.append(F.when(F.col(spec.key[0]) > F.col("_keeper_" + c), F.lit(f"{c} not unique")))
-    for i, ref in enumerate(spec.references):
+    for i, ref in enumerate(r for r in spec.references if r.parent != spec.name):
         flag = f"_ref{i}"
         keys = (parents[ref.parent].select(F.col(ref.parent_column).alias(flag + "_k"))
                 .where(F.col(flag + "_k").isNotNull()).distinct().withColumn(flag, F.lit(True)))
@@ -88,6 +89,30 @@ def assess(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -
     return assessed.select(*spec.columns, F.array_compact(F.array(*reasons)).alias("_reasons"))
 
 
+def reject_orphans(assessed: DataFrame, spec: TableSpec, stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Add a reason to rows whose reference into their own table names no row that loads.
+
+    Rejecting a row rejects the rows below it, level by level until none is left,
+    however deep the hierarchy; ``stage`` writes each level and reads it back.
+    """
+    for ref in (r for r in spec.references if r.parent == spec.name):
+        good = assessed.where(F.size("_reasons") == 0)
+        keys = good.select(F.col(ref.parent_column).alias("_up"))
+        level = stage(good.where(F.col(ref.column).isNotNull()).join(keys, F.col(ref.column) == F.col("_up"), "left_anti")
+                      .select(F.col(ref.parent_column).alias("_lost")), f"{ref.column}-0")
+        lost = level
+        while not level.isEmpty():
+            below = good.join(level, F.col(ref.column) == F.col("_lost"), "left_semi")
+            found = below.select(F.col(ref.parent_column).alias("_lost")).join(lost, "_lost", "left_anti")
+            level = stage(found, f"{ref.column}-{uuid.uuid4().hex[:8]}")
+            lost = lost.unionAll(level)
+        lost = lost.distinct().withColumn("_broken", F.lit(True))
+        reason = F.when(F.col("_broken") & (F.size("_reasons") == 0), F.array(F.lit(f"unknown {ref.column}")))
+        assessed = assessed.join(lost, F.col(ref.parent_column) == F.col("_lost"), "left").select(
+            *spec.columns, F.coalesce(reason, "_reasons").alias("_reasons"))
+    return assessed
+
+
 def dependency_levels(specs: Mapping[str, TableSpec]) -> list[list[str]]:
     """Group tables so that every table comes after the tables it references.
 
@@ -95,7 +120,7 @@ def dependency_levels(specs: Mapping[str, TableSpec]) -> list[list[str]]:
     """
     level: dict[str, int] = {}
     for name, spec in specs.items():
-        parents = [r.parent for r in spec.references if r.parent in specs]
+        parents = [r.parent for r in spec.references if r.parent in specs and r.parent != name]
         missing = [p for p in parents if p not in level]
         if missing:
             raise ValueError(f"{name} references {missing} before they are listed")
@@ -108,7 +133,10 @@ def _load_one(spark: SparkSession, name: str, spec: TableSpec, raw: DataFrame, l
     rows = bind(raw, spec)
     distinct = rows if spec.bag else rows.distinct()
     # Assessed once, kept for the two writes; a lost block is recomputed from the lineage.
-    assessed = assess(distinct, spec, loaded).persist(StorageLevel.MEMORY_AND_DISK)
+    def stage(df: DataFrame, step: str) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(commits.stage(df, out_root, run_id, f"_levels/{name}/{step}"))
+
+    assessed = reject_orphans(assess(distinct, spec, loaded), spec, stage).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good_path = commits.stage(assessed.where(F.size("_reasons") == 0).select(*spec.columns),
                                   out_root, run_id, name)

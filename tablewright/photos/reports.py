@@ -41,8 +41,10 @@ def most_commented(t: Tables, k: int = 5) -> DataFrame:
     """The ``k`` existing photos with the most comments; ties to the smaller id."""
     per_photo = (t["photo_comments"].groupBy(F.col("photo_id").alias("id"))
                  .agg(F.count(F.lit(1)).alias("commentsCount")))
-    joined = per_photo.join(t["photos"].select("id", F.col("date").alias("date_and_time"), "description"), "id")
-    return (joined.orderBy(F.col("commentsCount").desc(), F.col("id").asc()).limit(k)
+    order = F.col("commentsCount").desc(), F.col("id").asc()
+    top = per_photo.join(t["photos"].select("id"), "id", "left_semi").orderBy(*order).limit(k)
+    described = t["photos"].select("id", F.col("date").alias("date_and_time"), "description")
+    return (top.join(described, "id").orderBy(*order)
             .select("id", "date_and_time", "description", "commentsCount"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,3 +67,17 @@ def _with_position(df: DataFrame, with_position: bool) -> DataFrame:
         "_file": F.col("_metadata.file_path"),
         "_row": F.col("_metadata.row_index"),
     })
+
+
+def read_if_written(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The Parquet rows under ``path``; none if nothing has been written there yet.
+
+    Only a missing path counts as empty. A damaged or unreadable file is an error,
+    not an empty table.
+    """
+    try:
+        return spark.read.schema(columns).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], columns)

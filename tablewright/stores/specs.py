@@ -29,7 +29,7 @@ EMPLOYEES = TableSpec(
                         "hire_date date, manager_id bigint, store_id bigint"),
     required=("id", "first_name", "last_name", "salary", "hire_date", "store_id"),
     lengths={"first_name": 15, "middle_name": 1, "last_name": 20}, defaults={"salary": 0},
-    references=(Reference("store_id", "stores"),))
+    references=(Reference("store_id", "stores"), Reference("manager_id", "employees")))
 
 TABLES: dict[str, TableSpec] = {s.name: s for s in (PICTURES, CATEGORIES, PRODUCTS, TOWNS, ADDRESSES, STORES,
                                                     PRODUCTS_STORES, EMPLOYEES)}

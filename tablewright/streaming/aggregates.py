@@ -9,13 +9,12 @@ Each job is a stateful streaming aggregation in update mode: the state store
 the keys it changed, and :mod:`tablewright.streaming.changelog` keeps those
 emissions idempotently. The current result is the last emission per key.
 
-Event-time windows use a watermark equal to the lateness the job must
-accept; rows within it update their (still open) window, and windows older
-than the watermark are finalised and dropped from state. Watermarks need
-zoned timestamps, so zone-less event times become instants through their
-epoch seconds (read as UTC wall-clock time) and window bounds come back the
-same way; hour and day windows therefore follow the stored wall clock
-whatever the session's time zone.
+Windows have no watermark: a row counts in its hour or day however late it
+arrives, and one wrong date in the future cannot shut out the rows after it. The
+state stays small, with one row per hour or day. Zone-less event times become
+instants through their epoch seconds (read as UTC wall-clock time) and window
+bounds come back the same way, so windows follow the stored wall clock whatever
+the session's time zone.
 """
 
 from __future__ import annotations
@@ -25,14 +24,6 @@ from pyspark.sql import functions as F
 
 from tablewright.streaming.changelog import batch_writer, latest_by_key, read_log, run_until_caught_up
 
-# Late rides run up to 3 days behind, but repeated deliveries of a ride can
-# arrive months after it and must still count in their hour. Hourly state is
-# 24 rows per day, so a year of accepted lateness costs under 9,000 rows.
-RIDE_LATENESS = "366 days"
-# Comments may arrive long after later-dated ones; daily state is one row per day,
-# so a long lateness is cheap.
-COMMENT_LATENESS = "366 days"
-
 
 def _instant(wall_clock: str) -> F.Column:
     """A zone-less timestamp as the instant whose UTC wall clock it is."""
@@ -64,10 +55,10 @@ def courses_per_car(spark: SparkSession, rides: DataFrame, work_dir: str) -> Dat
         F.round(F.try_divide(F.col("total_bill"), F.col("bills")), 2).cast("decimal(11,2)").alias("avg_bill"))
 
 
-def hourly_rides(spark: SparkSession, rides: DataFrame, work_dir: str, lateness: str = RIDE_LATENESS) -> DataFrame:
-    """Rides and bill total per clock hour of pickup, accepting rides up to ``lateness`` late."""
+def hourly_rides(spark: SparkSession, rides: DataFrame, work_dir: str) -> DataFrame:
+    """Rides and bill total per clock hour of pickup, however late rides arrive."""
     timed = rides.withColumn("_t", _instant("start"))
-    updates = (timed.withWatermark("_t", lateness).groupBy(F.window("_t", "1 hour").alias("w"))
+    updates = (timed.groupBy(F.window("_t", "1 hour").alias("w"))
                .agg(F.count(F.lit(1)).alias("rides"), F.sum("bill").alias("total_bill"))
                .select(_wall_clock(F.col("w.start")).alias("window_start"),
                        _wall_clock(F.col("w.end")).alias("window_end"), "rides", "total_bill"))
@@ -78,11 +69,10 @@ def hourly_rides(spark: SparkSession, rides: DataFrame, work_dir: str, lateness:
                           F.col("total_bill").cast("decimal(20,2)").alias("total_bill"))
 
 
-def comments_per_day(spark: SparkSession, comments: DataFrame, work_dir: str,
-                     lateness: str = COMMENT_LATENESS) -> DataFrame:
-    """Comments per calendar day of their date, accepting rows up to ``lateness`` late."""
+def comments_per_day(spark: SparkSession, comments: DataFrame, work_dir: str) -> DataFrame:
+    """Comments per calendar day of their date, however late rows arrive."""
     timed = comments.withColumn("_t", _instant("date"))
-    updates = (timed.withWatermark("_t", lateness).groupBy(F.window("_t", "1 day").alias("w"))
+    updates = (timed.groupBy(F.window("_t", "1 day").alias("w"))
                .agg(F.count(F.lit(1)).alias("comments"))
                .select(F.to_date(_wall_clock(F.col("w.start"))).alias("day"), "comments"))
     log = _run(updates, work_dir, "comments_per_day")

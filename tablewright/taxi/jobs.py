@@ -8,7 +8,7 @@ from tablewright.operators import integrity
 from tablewright.operators.loading import load_in_memory, load_tables
 from tablewright.operators.steps import Step, run_steps
 from tablewright.taxi import changes
-from tablewright.taxi.specs import CLIENTS, TABLES
+from tablewright.taxi.specs import CARS, CLIENTS, TABLES
 
 
 def load(spark: SparkSession, raw: dict[str, DataFrame], out_root: str) -> DataFrame:
@@ -34,8 +34,15 @@ def apply_changes(spark: SparkSession, raw: dict[str, DataFrame], out_root: str)
     ]
 
     def audits(final):
+        changed = {"taxi_clients": CLIENTS, "taxi_cars": CARS}
         return [
-            (integrity.text_lengths(final["taxi_clients"], "taxi_clients", CLIENTS.lengths), "clients break a length"),
+            *[(integrity.text_lengths(final[n], n, spec.lengths), f"{n} break a length") for n, spec in changed.items()],
+            *[(integrity.required_nulls(final[n], n, spec.required), f"{n} lack a required value")
+              for n, spec in changed.items()],
+            (integrity.reference_violations(final["taxi_cars"], "taxi_cars", "category_id", final["taxi_categories"]),
+             "a car names an unknown category"),
+            (integrity.reference_violations(final["taxi_courses"], "taxi_courses", "car_id", final["taxi_cars"]),
+             "a ride would lose its car"),
             (integrity.reference_violations(final["taxi_courses"], "taxi_courses", "client_id",
                                             final["taxi_clients"]), "a ride would lose its client"),
         ]

@@ -260,7 +260,7 @@ def drivers_and_cars(t: Tables) -> DataFrame:
     cars_ = (t["taxi_cars"].where(F.col("mileage").isNotNull())
              .select(F.col("id").alias("car_id"), "make", "model", "mileage"))
     joined = bridge.join(drivers, "driver_id").join(cars_, "car_id")
-    return (joined.orderBy(F.col("mileage").desc(), "first_name")
+    return (joined.orderBy(F.col("mileage").desc(), ci("first_name"))
             .select("first_name", "last_name", "make", "model", "mileage"))
 
 
@@ -307,5 +307,5 @@ def late_rides(rides: DataFrame, min_behind_seconds: int = 0, chunk_rows: int =
                 .join(before_chunk, ["_file", "_chunk"]))
     latest = F.greatest("_in", "_prev")
     behind = F.unix_timestamp(latest) - F.unix_timestamp("start")
-    late = with_max.where((F.col("start") < latest) & (behind >= min_behind_seconds))
+    late = with_max.where((F.col("start") < latest) & (behind > min_behind_seconds))
     return late.select("id", "start", latest.alias("latest_before"), behind.alias("behind_seconds"))
