@@ -13,6 +13,7 @@ rules.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,7 @@ SPACE = 32
 BLANKS = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
+PORTION = 1 << 20
 # Band limits as shares of the median: a constant part and one divided by the root of the word count.
 LOW = (0.06, 0.6)
 HIGH = (0.15, 1.0)
@@ -47,6 +49,19 @@ def symbols(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return out, np.cumsum(sizes) - sizes
 
 
+def portions(batch: list[str]) -> Iterator[list[str]]:
+    """Consecutive texts of about ``PORTION`` characters, which are coded together."""
+    part, size = [], 0
+    for text in batch:
+        part.append(text)
+        size += len(text)
+        if size >= PORTION:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def trigrams(symbol: np.ndarray) -> np.ndarray:
     """Packed trigram that ends at each position from the third on."""
     s = symbol.astype(np.int32)
@@ -138,8 +153,7 @@ def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
     def run(batches):
         total = np.zeros(1 << 3 * BITS, np.int64)
         for batch in batches:
-            part = texts(batch.column(0))
-            if part:
+            for part in portions(texts(batch.column(0))):
                 s, starts = symbols(part)
                 total += np.bincount(trigrams(s)[inside(starts, len(s))], minlength=len(total))
         seen = np.flatnonzero(total)
@@ -176,6 +190,14 @@ def text_figures(text: str) -> tuple[int, int, int, int, int]:
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+def total_surprise(part: list[str], model: NgramModel) -> np.ndarray:
+    """Nats that the model needs for each text."""
+    s, starts = symbols(part)
+    logs = np.concatenate([model.score(trigrams(s)), np.zeros(2, np.float32)])
+    logs[:-2][~inside(starts, len(s))] = 0
+    return -np.add.reduceat(logs, starts, dtype=np.float64)
+
+
 def score_texts(docs: DataFrame, model: NgramModel, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add the text figures, ``base_failed`` and ``surprise`` (nats per word; null without words)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -183,10 +205,7 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text", keep_tex
     def compute(column: pa.Array) -> dict:
         part = texts(column)
         figures = np.array([text_figures(t) for t in part], np.int64).reshape(-1, 5)
-        s, starts = symbols(part)
-        logs = np.concatenate([shared.value.score(trigrams(s)), np.zeros(2, np.float32)])
-        logs[:-2][~inside(starts, len(s))] = 0
-        total = -np.add.reduceat(logs, starts, dtype=np.float64) if part else np.zeros(0)
+        total = np.concatenate([np.zeros(0), *(total_surprise(x, shared.value) for x in portions(part))])
         words = figures[:, 0]
         out = {name: figures[:, i] for i, name in enumerate(FIGURES)}
         out["surprise"] = pa.array(total / np.maximum(words, 1), mask=words == 0)
