@@ -33,9 +33,9 @@ STAR_KEYS, STAR_MATCHES = 6, 3
 FREQUENT, MOST_FREQUENT = 16, 10_000_000
 # Share of frequent shingles from which on a text has all of its shingles counted.
 COMMONPLACE = 0.1
-# Matches a document may demand, the cost of verifying a pair in shingles sent, and
+# Matches a document may demand (all it can if it has fewer shingles), the cost of verifying a pair in shingles sent, and
 # the chance partners of a rare shingle.
-MATCHES = np.array([1, 2, 3, 4, 6, 8, 12, 16])
+MATCHES = np.array([8, 12, 16, 24])
 PAIR_COST, CHANCE = 20.0, 0.2
 
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63,
@@ -114,7 +114,7 @@ def prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray
     """The shingles to compare, rare ones first; more of them where candidates would cost more."""
     order = np.argsort(counts, kind="stable")
     least = needed(len(shingles), percent)
-    matches = MATCHES[MATCHES <= least]
+    matches = np.unique(np.minimum(MATCHES, least))
     length = len(shingles) - least + matches
     partners = np.concatenate([[0], np.cumsum(counts[order] + CHANCE)])[length]
     return shingles[order[: length[np.argmin(length + PAIR_COST * partners / matches)]]]
@@ -209,7 +209,10 @@ def _prefix_pairs(prefixes: DataFrame, grouped: DataFrame, percent: int) -> Data
     between = tokens.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     known = tokens.select("a", "token").join(between.select("token"), "token").groupBy("a").agg(F.collect_list("token").alias("known"))
     sizes = rows.select("a", "group", "n", (F.col("n") - F.size("prefix")).alias("rest"))
-    near = stage(known.join(sizes, "a").select("a", "group", "n", "rest", F.size("known").alias("s"), F.explode("known").alias("token")),
+    # No partner demands fewer matches than the lowest demand, or than the smallest partner has to share.
+    smallest = F.ceil(percent * F.ceil(percent * F.col("n") / 100) / 100)
+    enough = F.size("known") >= F.least(F.lit(int(MATCHES[0])), smallest)
+    near = stage(known.join(sizes, "a").where(enough).select("a", "group", "n", "rest", F.size("known").alias("s"), F.explode("known").alias("token")),
                  "shared-shingles")
     other = near.toDF("b", "group_b", "n_b", "rest_b", "s_b", "token")
     overlap = F.ceil(percent * (F.col("n") + F.col("n_b")) / (100 + percent))
