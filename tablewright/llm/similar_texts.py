@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
@@ -37,6 +37,8 @@ COMMONPLACE = 0.1
 # the chance partners of a rare shingle.
 MATCHES = np.array([8, 12, 16, 24])
 PAIR_COST, CHANCE = 20.0, 0.2
+# Matches by which pairs are found before all of them are counted.
+FIRST_MATCHES = 3
 
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63,
                 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0xD6E8FEB86659FD93], np.uint64)
@@ -202,25 +204,36 @@ def _prefix_pairs(prefixes: DataFrame, grouped: DataFrame, percent: int) -> Data
     Sets of n and m shingles that are similar enough have a known least overlap,
     so each can miss at most the rest, and the part of the prefixes beyond that
     must be shared. Documents with fewer shingles known to other groups than a
-    partner of some size would need are not paired with it at all.
+    partner of some size would need are not paired with it at all. If ``least``
+    must be shared, the first few matches lie early in both prefixes, among rare
+    shingles; pairs are sought there and then counted over the whole prefixes.
     """
     rows = prefixes.join(grouped, "key")
-    tokens = rows.select("a", "group", F.explode("prefix").alias("token"))
+    tokens = rows.select("a", "group", F.posexplode("prefix").alias("place", "token"))
     between = tokens.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    known = tokens.select("a", "token").join(between.select("token"), "token").groupBy("a").agg(F.collect_list("token").alias("known"))
-    sizes = rows.select("a", "group", "n", (F.col("n") - F.size("prefix")).alias("rest"))
+    ranked = F.sort_array(F.collect_list(F.struct("place", "token")))
+    known = tokens.join(between.select("token"), "token").groupBy("a").agg(ranked.getField("token").alias("known"))
     # No partner demands fewer matches than the lowest demand, or than the smallest partner has to share.
     smallest = F.ceil(percent * F.ceil(percent * F.col("n") / 100) / 100)
-    enough = F.size("known") >= F.least(F.lit(int(MATCHES[0])), smallest)
-    near = stage(known.join(sizes, "a").where(enough).select("a", "group", "n", "rest", F.size("known").alias("s"), F.explode("known").alias("token")),
-                 "shared-shingles")
-    other = near.toDF("b", "group_b", "n_b", "rest_b", "s_b", "token")
-    overlap = F.ceil(percent * (F.col("n") + F.col("n_b")) / (100 + percent))
-    least = overlap - F.greatest("rest", "rest_b")
+    sizes = rows.select("a", "group", "n", (F.col("n") - F.size("prefix")).alias("rest"),
+                        F.least(F.lit(int(MATCHES[0])), smallest).alias("fewest"))
+    near = stage(known.join(sizes, "a").where(F.size("known") >= F.col("fewest")), "shared-shingles")
+
+    def reach(least: Column, size: Column) -> Column:
+        """How many of ``size`` shared shingles surely hold the first matches, if ``least`` match in all."""
+        return size - least + F.least(least, F.lit(FIRST_MATCHES))
+
+    side = near.select("a", "group", "n", "rest", F.size("known").alias("s"), "fewest", F.posexplode("known").alias("place", "token"))
+    side = side.where(F.col("place") < reach(F.col("fewest"), F.col("s"))).drop("fewest")
+    other = side.toDF(*[f"{c}_b" for c in side.columns]).withColumnRenamed("a_b", "b")
+    least = F.ceil(percent * (F.col("n") + F.col("n_b")) / (100 + percent)) - F.greatest("rest", "rest_b")
     fits = (percent * F.greatest("n", "n_b") <= 100 * F.least("n", "n_b")) & (F.least("s", "s_b") >= least)
-    shared = near.join(other, (near.token == other.token) & (F.col("a") < F.col("b")) & (F.col("group") != F.col("group_b")) & fits)
-    counted = shared.groupBy("a", "b", least.alias("least")).count()
-    return stage(counted.where("count >= least").select("a", "b"), "prefix-pairs")
+    inside = (F.col("place") < reach(least, F.col("s"))) & (F.col("place_b") < reach(least, F.col("s_b")))
+    shared = side.join(other, (F.col("token") == F.col("token_b")) & (F.col("a") < F.col("b")) & (F.col("group") != F.col("group_b")) & fits & inside)
+    first = shared.groupBy("a", "b", least.alias("least")).count().where(F.col("count") >= F.least("least", F.lit(FIRST_MATCHES)))
+    lists = near.select("a", "known")
+    both = first.join(lists, "a").join(lists.toDF("b", "known_b"), "b")
+    return stage(both.where(F.size(F.array_intersect("known", "known_b")) >= F.col("least")).select("a", "b"), "prefix-pairs")
 
 
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
