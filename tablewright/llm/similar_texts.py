@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
@@ -28,11 +28,10 @@ from tablewright.llm.frames import map_text, stage, take, texts
 
 # Lowest hashes by which copies find their original, and how many of them must agree.
 STAR_KEYS, STAR_MATCHES = 6, 3
-# A shingle held by this many prefixes counts as frequent; the number rises with the
-# corpus so that at most MOST_FREQUENT shingles do.
-FREQUENT, MOST_FREQUENT = 16, 10_000_000
-# Share of frequent shingles from which on a text has all of its shingles counted.
-COMMONPLACE = 0.1
+# Every document has one in SAMPLED of its shingles counted, at places that differ between documents. From FREQUENT
+# counts on a shingle is known as frequent; the number doubles until at most MOST_FREQUENT shingles are.
+# These counts decide only the order of shingles, thus the cost and not the result.
+SAMPLED, FREQUENT, MOST_FREQUENT = 8, 3, 10_000_000
 # Matches a document may demand (all it can if it has fewer shingles), the cost of verifying a pair in shingles sent, and
 # the chance partners of a rare shingle.
 MATCHES = np.array([8, 12, 16, 24])
@@ -113,40 +112,50 @@ def needed(size: int, percent: int) -> int:
 
 
 def prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles to compare, rare ones first; more of them where candidates would cost more."""
+    """Places of the shingles to compare, rare ones first; more of them where candidates would cost more."""
     order = np.argsort(counts, kind="stable")
     least = needed(len(shingles), percent)
     matches = np.unique(np.minimum(MATCHES, least))
     length = len(shingles) - least + matches
     partners = np.concatenate([[0], np.cumsum(counts[order] + CHANCE)])[length]
-    return shingles[order[: length[np.argmin(length + PAIR_COST * partners / matches)]]]
+    return order[: length[np.argmin(length + PAIR_COST * partners / matches)]]
 
 
-def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], width: int, percent: int) -> DataFrame:
-    """Replace the text by what the search needs, given the frequent shingles and their counts.
+def _short(shingles: np.ndarray) -> np.ndarray:
+    """32 bits of each shingle, by which they are counted."""
+    return shingles.astype(np.int32)
 
-    These are the number of shingles, a hash of the set, its lowest hashes, the
-    prefix, and the shingles to count next: the prefix, or all shingles of a text
-    that consists of frequent ones for a good part.
-    """
+
+def _signatures(docs: DataFrame, width: int) -> DataFrame:
+    """Replace the text by the number of its shingles, a hash of the set, its lowest hashes and those to count."""
+    def compute(column: pa.Array) -> dict:
+        sets = shingle_sets(texts(column), width)
+        classes = _classes(sets)
+        return {"n_shingles": [len(s) for s in sets], "class": classes, "lowest": [s[:STAR_KEYS] for s in sets],
+                "sampled": [_short(s[c % SAMPLED :: SAMPLED]) for s, c in zip(sets, classes)]}
+
+    return map_text(docs, "text", compute, "n_shingles long, class long, lowest array<long>, sampled array<int>", keep_text=False)
+
+
+def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], width: int, percent: int) -> DataFrame:
+    """Replace the text by a hash of its shingles (a), the prefix, and how many shingles of that are not ``frequent``."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def compute(column: pa.Array) -> dict:
         known, known_counts = shared.value
         sets = shingle_sets(texts(column), width)
-        chosen, counted = [], []
+        chosen, rare = [], []
         for shingles in sets:
             counts = np.zeros(len(shingles))
             if len(known):
-                at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-                counts = np.where(known[at] == shingles, known_counts[at], 0)
-            chosen.append(prefix(shingles, counts, percent) if len(shingles) else shingles)
-            first = counts[: len(shingles) - needed(len(shingles), percent) + 1]
-            counted.append(shingles if np.count_nonzero(first) > COMMONPLACE * len(first) else chosen[-1])
-        return {"n_shingles": [len(s) for s in sets], "class": _classes(sets), "lowest": [s[:STAR_KEYS] for s in sets],
-                "prefix": chosen, "counted": counted}
+                at = np.minimum(np.searchsorted(known, _short(shingles)), len(known) - 1)
+                counts = np.where(known[at] == _short(shingles), known_counts[at], 0)
+            places = prefix(shingles, counts, percent) if len(shingles) else np.zeros(0, np.int64)
+            chosen.append(shingles[places])
+            rare.append(np.count_nonzero(counts[places] == 0))
+        return {"a": _classes(sets), "prefix": chosen, "rare": rare}
 
-    return map_text(docs, "text", compute, "n_shingles long, class long, lowest array<long>, prefix array<long>, counted array<long>", keep_text=False)
+    return map_text(docs, "text", compute, "a long, prefix array<long>, rare int", keep_text=False)
 
 
 def _classes(sets: list[np.ndarray]) -> np.ndarray:
@@ -178,16 +187,16 @@ def _verified(pairs: DataFrame, originals: DataFrame, docs: DataFrame, width: in
     return stage(sides.mapInArrow(check, "a long, b long"), "similar-pairs")
 
 
-def _frequent(rows: DataFrame, column: str, known: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """``known`` frequent shingles and those in an array ``column``, sorted, with their counts."""
-    total = rows.agg(F.sum(F.size(column))).first()[0] or 0
-    counts = rows.select(F.explode(column).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    found = counts.where(F.col("n") >= max(FREQUENT, total // MOST_FREQUENT)).toArrow()
-    token = np.concatenate([found["token"].to_numpy(), known[0]])
-    count = np.concatenate([found["n"].to_numpy(), known[1]])
-    order = np.lexsort((-count, token))
-    token, first = np.unique(token[order], return_index=True)
-    return token, count[order][first]
+def _frequent(signatures: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Short forms of the frequent shingles, sorted, and in how many documents each is by estimate."""
+    counts = signatures.select(F.explode("sampled").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    least = FREQUENT
+    found = stage(counts.where(F.col("n") >= least), "frequent-shingles")
+    while found.where(F.col("n") >= least).count() > MOST_FREQUENT:
+        least *= 2
+    table = found.where(F.col("n") >= least).select("token", (SAMPLED * F.col("n")).cast("float").alias("n")).toArrow()
+    order = np.argsort(table["token"].to_numpy())
+    return table["token"].to_numpy()[order], table["n"].to_numpy()[order]
 
 
 def _star_pairs(classes: DataFrame) -> DataFrame:
@@ -198,7 +207,21 @@ def _star_pairs(classes: DataFrame) -> DataFrame:
     return stage(shared.where(F.col("count") >= STAR_MATCHES).select("a", "b"), "star-pairs")
 
 
-def _prefix_pairs(prefixes: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+def _between_groups(tokens: DataFrame) -> DataFrame:
+    """The ``tokens`` (a, group, rare, place, token) that documents of different groups hold.
+
+    Few documents hold a rare shingle, so its rows are compared where they meet.
+    Any number may hold a frequent one; those are aggregated first.
+    """
+    holders = Window.partitionBy("token")
+    rare = tokens.where("place < rare").drop("rare").withColumns({"low": F.min("group").over(holders), "high": F.max("group").over(holders)})
+    common = tokens.where("place >= rare").drop("rare")
+    ends = common.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return rare.where("low < high").select("a", "place", "token").unionAll(
+        common.join(ends.select("token"), "token").select("a", "place", "token"))
+
+
+def _prefix_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """(a, b): classes of different groups that share enough of their prefixes.
 
     Sets of n and m shingles that are similar enough have a known least overlap,
@@ -208,11 +231,9 @@ def _prefix_pairs(prefixes: DataFrame, grouped: DataFrame, percent: int) -> Data
     must be shared, the first few matches lie early in both prefixes, among rare
     shingles; pairs are sought there and then counted over the whole prefixes.
     """
-    rows = prefixes.join(grouped, "key")
-    tokens = rows.select("a", "group", F.posexplode("prefix").alias("place", "token"))
-    between = tokens.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    tokens = rows.select("a", "group", "rare", F.posexplode("prefix").alias("place", "token"))
     ranked = F.sort_array(F.collect_list(F.struct("place", "token")))
-    known = tokens.join(between.select("token"), "token").groupBy("a").agg(ranked.getField("token").alias("known"))
+    known = _between_groups(tokens).groupBy("a").agg(ranked.getField("token").alias("known"))
     # No partner demands fewer matches than the lowest demand, or than the smallest partner has to share.
     smallest = F.ceil(percent * F.ceil(percent * F.col("n") / 100) / 100)
     sizes = rows.select("a", "group", "n", (F.col("n") - F.size("prefix")).alias("rest"),
@@ -245,8 +266,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     and no links, nor do rows without a key, whose component is null.
     """
     plain = take(docs, key, text).toDF("key", "text")
-    frequent = (np.zeros(0, np.int64), np.zeros(0, np.int64))
-    base = stage(_prefixes(plain, frequent, width, percent).drop("counted"), "signatures")
+    base = stage(_signatures(plain, width), "signatures")
     classes = stage(base.where("n_shingles > 0 AND key IS NOT NULL").groupBy(F.col("class").alias("a")).agg(
         F.count(F.lit(1)).alias("copies"), F.min("key").alias("key"), F.max("n_shingles").alias("n"),
         F.max("lowest").alias("lowest")), "classes")
@@ -255,16 +275,13 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     grouped = classes.join(groups.toDF("a", "root"), "a", "left").select(
         "key", "a", "n", F.coalesce("root", "a").alias("group"))
 
-    frequent = _frequent(base, "prefix", frequent)
-    again = stage(_prefixes(plain, frequent, width, percent).select("counted"), "counted")
-    frequent = _frequent(again, "counted", frequent)
-    prefixes = stage(_prefixes(plain, frequent, width, percent).select("key", "prefix"), "prefixes")
-    links = _verified(_prefix_pairs(prefixes, grouped, percent), classes, plain, width, percent)
+    prefixes = _prefixes(plain, _frequent(base), width, percent).join(grouped, ["key", "a"]).dropDuplicates(["key", "a"])
+    links = _verified(_prefix_pairs(stage(prefixes, "prefixes"), percent), classes, plain, width, percent)
 
     roots = connected_components(stars.unionAll(links)).toDF("a", "root")
     linked = stage(classes.join(roots, "a", "left").select("a", "key", F.coalesce("root", "a").alias("root")), "classes")
     first = linked.groupBy("root").agg(F.min("key").alias("component_id"))
     found = linked.join(first, "root").select(F.col("a").alias("class"), "component_id")
-    return base.join(found, "class", "left").select(
+    return base.drop("sampled").join(found, "class", "left").select(
         F.col("key").alias(key), "n_shingles",
         F.when(F.col("n_shingles") > 0, F.when(F.col("key").isNotNull(), F.col("component_id"))).otherwise(F.col("key")).alias("component_id"))
