@@ -1,13 +1,13 @@
 """Quality rules: text statistics and perplexity bands per language.
 
 A character trigram model with modified Kneser-Ney smoothing is counted over all
-documents with Spark. Its n-grams are packed into integers (seven bits a
+distinct texts with Spark. Its n-grams are packed into integers (seven bits a
 symbol), so the tables that the executors look up hold at most 128**3 entries,
 whatever the size of the corpus. A document's score is the model's surprise in
 nats per word: line noise, shouting or symbol litter costs more than prose, and
 tables or lists of tiny tokens cost less. Each language gets its own lower and
-upper bound around its median, measured over all documents that pass the base
-rules.
+upper bound around its median, measured over all distinct texts that pass the base
+rules. Copies of a text count once, so that many of them do not move the bounds.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,19 +149,33 @@ def kneser_ney(tri: np.ndarray, counts: np.ndarray) -> NgramModel:
 
 
 def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(ngram, n) over all texts; each task sends one row per distinct trigram."""
+    """(ngram, n) over all distinct texts; each task sends one row per distinct trigram.
+
+    Each of k equal texts adds a k-th of its counts, so texts need not be brought together.
+    """
 
     def run(batches):
-        total = np.zeros(1 << 3 * BITS, np.int64)
+        total = np.zeros(1 << 3 * BITS)
         for batch in batches:
-            for part in portions(texts(batch.column(0))):
+            copies = batch.column(1).to_numpy()
+            part_texts, done = texts(batch.column(0)), 0
+            for part in portions(part_texts):
                 s, starts = symbols(part)
-                total += np.bincount(trigrams(s)[inside(starts, len(s))], minlength=len(total))
+                within = inside(starts, len(s))
+                keys = trigrams(s)
+                total += np.bincount(keys[within], minlength=len(total))
+                ends = [*starts[1:], len(s)]
+                for i in np.flatnonzero(copies[done : done + len(part)] > 1):
+                    own = keys[starts[i] : ends[i] - 2]
+                    np.subtract.at(total, own, 1 - 1 / copies[done + i])
+                done += len(part)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])], names=["ngram", "n"])
 
-    source = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))]).select(f"_{docs.columns.index(text)}")
-    return source.mapInArrow(run, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    source = take(docs, text).toDF("text").withColumn("hash", F.xxhash64("text"))
+    repeated = stage(source.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "repeated-texts")
+    counted = source.join(repeated, "hash", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+    return counted.mapInArrow(run, "ngram long, n double").groupBy("ngram").agg(F.round(F.sum("n")).cast("long").alias("n"))
 
 
 def fit_model(docs: DataFrame, text: str = "text") -> NgramModel:
@@ -187,6 +202,7 @@ def text_figures(text: str) -> tuple[int, int, int, int, int]:
     return len(words), chars, marks, len(lines) - len(set(lines)), repeated
 
 
+HASH = "_text_hash"
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -199,7 +215,7 @@ def total_surprise(part: list[str], model: NgramModel) -> np.ndarray:
 
 
 def score_texts(docs: DataFrame, model: NgramModel, text: str = "text", keep_text: bool = True) -> DataFrame:
-    """Add the text figures, ``base_failed`` and ``surprise`` (nats per word; null without words)."""
+    """Add the text figures, ``base_failed``, ``surprise`` (nats per word; null without words) and a hash of the text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(column: pa.Array) -> dict:
@@ -209,9 +225,10 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text", keep_tex
         words = figures[:, 0]
         out = {name: figures[:, i] for i, name in enumerate(FIGURES)}
         out["surprise"] = pa.array(total / np.maximum(words, 1), mask=words == 0)
+        out[HASH] = np.array([xxhash.xxh3_64_intdigest(t.encode()) for t in part], np.uint64).view(np.int64)
         return out
 
-    scored = map_text(docs, text, compute, ", ".join(f"{n} long" for n in FIGURES) + ", surprise double", keep_text)
+    scored = map_text(docs, text, compute, ", ".join(f"{n} long" for n in FIGURES) + f", surprise double, {HASH} long", keep_text)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return add_columns(scored, {"base_failed": failed})
 
@@ -221,7 +238,7 @@ def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang", ke
 
     A document is kept if it passes the base rules and its surprise lies in the
     band of its language: from ``LOW`` below to ``HIGH`` above the median of the
-    language's documents, both as shares of that median and wider for short
+    language's distinct texts, both as shares of that median and wider for short
     texts, whose mean varies more. Null and empty texts have no words and fail
     the base rules; a null language is a language of its own. Equal texts of one
     language get equal verdicts. With ``keep_text`` every input column comes back
@@ -231,10 +248,11 @@ def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang", ke
     scored = score_texts(docs, fit_model(docs, text), text, keep_text)
     if not keep_text:
         scored = stage(scored, "quality-scores")
-    passed = take(scored, lang, "surprise", "base_failed").toDF("lang", "surprise", "failed").where("NOT failed")
-    middles = stage(passed.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 10000).alias("middle")),
+    passed = take(scored, lang, HASH, "surprise", "base_failed").toDF("lang", "hash", "surprise", "failed").where("NOT failed")
+    distinct = passed.groupBy("lang", "hash").agg(F.max("surprise").alias("surprise"))
+    middles = stage(distinct.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 10000).alias("middle")),
                     "quality-bands")
     judged = lookup(scored, lang, middles, "lang")
     root = F.sqrt(F.greatest("n_words", F.lit(1)))
     usual = (F.col("surprise") / F.col("middle")).between(1 - (LOW[0] + LOW[1] / root), 1 + (HIGH[0] + HIGH[1] / root))
-    return add_columns(judged, {"kept": ~F.col("base_failed") & F.coalesce(usual, F.lit(True))}, drop=("middle",))
+    return add_columns(judged, {"kept": ~F.col("base_failed") & F.coalesce(usual, F.lit(True))}, drop=("middle", HASH))
