@@ -10,6 +10,8 @@ INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img ins kbd
                    "sup time tt u var wbr del".split())
 # Elements without text for readers.
 SILENT = frozenset("script style noscript template head title svg iframe object canvas select textarea".split())
+# Elements that can stand in a head; any other start tag ends it.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in class names and ids, by what they mark.
 CLUTTER = re.compile(r"\b(?:ads?|adverts?|advertisement|banner|bar|breadcrumbs?|cookies?|consent|copyright|footer|form|gdpr|head|header|legal|login|masthead|menu|meta|modal|nav|navbar|navigation|newsletter|notice|notification|overlay|pager|pagination|popup|privacy|promo|promoted|recommend(?:ed|ations)?|related|search|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|tags|teaser|toolbar|topbar|warning|widget|alert)\b")
@@ -40,7 +42,13 @@ class BlockReader(HTMLParser):
             self.blocks.append((text, self.linked, tuple(t for t, _, _ in self.open), marks, label))
         self.parts, self.linked = [], 0
 
+    def end_head(self) -> None:
+        """Close a head whose end tag the page leaves out."""
+        self.open = self.open[: next((i for i, (t, _, _) in enumerate(self.open) if t == "head"), len(self.open))]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -63,6 +71,8 @@ class BlockReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if any(t in SILENT for t, _, _ in self.open):
             return
         self.parts.append(data)

@@ -10,6 +10,7 @@ import pytest
 
 from tablewright.llm import main_text, warc
 from tablewright.llm.labelled_pages import labelled_pages
+from tablewright.llm.page_blocks import read_blocks
 
 
 def test_labels_of_unseen_pages():
@@ -28,6 +29,15 @@ def test_text_of_a_page():
     assert main_text.main_blocks("", main_text.default_model()) == []
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body><noscript>No</noscript>"])
+def test_a_head_may_lack_its_end_tag(start):
+    text = "<article><h1>Tea &amp; cake</h1><p>First words of a page that are long enough to be read.</p></article>"
+    page = f"<html><head><title>No</title><noscript><img src=x>No</noscript><meta charset=utf-8>\n{start}{text}"
+    want = ["Tea & cake", "First words of a page that are long enough to be read."]
+    assert main_text.main_blocks(page, main_text.default_model()) == want
+    assert [b[0] for b in read_blocks("<head><title>No</title>Bare text<p>and more")] == ["Bare text", "and more"]
+
+
 def test_archive_round_trip(spark):
     pages = [(1, "u1", "<p>é</p>"), (2, "u2", "<p>é</p>"), (3, None, None), (4, "u4", ""), (5, "u\r\n5", "a\r\n\r\nb"), (None, "u6", "x")]
     rows = {r.page_id: r for r in warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
