@@ -56,7 +56,7 @@ MORE_RULES = (
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("payment_key", r"[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s/:@]{1,100}:[^\s/@]{1,100}@[A-Za-z0-9]"),
+    Rule("url_login", r"[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s/:@]+:[^\s/@]+@[A-Za-z0-9]"),
 )
 
 
