@@ -22,11 +22,22 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by 80% of their five-word shingles, the one with the smallest id."""
-    groups = similar_texts.group_similar(docs, width=5, percent=80)
-    rows = stage(groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("n")), "groups")
-    kept = docs.join(rows.where("first = doc_id").select("doc_id"), "doc_id", "leftsemi")
-    return kept if rows.where("n > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+    """One document of each group linked by 80% of their five-word shingles, the one with the smallest id.
+
+    Rows are told apart by id and text together: ids may repeat or be missing, and
+    a missing one comes after all others. Texts without words are in no group.
+    """
+    plain = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])
+    doc_id, text = (F.col(f"_{docs.columns.index(name)}") for name in ("doc_id", "text"))
+    keyed = plain.withColumn("key", F.xxhash64(doc_id, text))
+    found = similar_texts.group_similar(keyed.select("key", text.alias("text")), key="key", width=5, percent=80)
+    groups = stage(found.groupBy("key").agg(F.min("component_id").alias("component"), F.count(F.lit(1)).alias("n")), "groups")
+    ranked = keyed.select("key", doc_id.alias("doc_id")).join(groups, "key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = stage(ranked.groupBy("component").agg(F.min_by(F.struct("key", "n"), order).alias("first")).select("first.*"), "first")
+    kept = keyed.join(first.select("key"), "key", "leftsemi")
+    kept = kept if first.where("n > 1").isEmpty() else kept.dropDuplicates(["key"])
+    return kept.select(*plain.columns).toDF(*docs.columns)
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
