@@ -8,10 +8,11 @@ of the same name (ignoring case).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -38,6 +39,13 @@ def add_columns(df: DataFrame, columns: dict[str, Column], drop: tuple[str, ...]
     return plain.select(*kept, *[F.col(f"_{width + i}").alias(n) for i, n in enumerate(columns)])
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches within ``BATCH_BYTES``; a smaller limit stays."""
+    number, unit = re.fullmatch(r"(-?\d+)([bkmgtp]?)b?", spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch").strip().lower()).groups()
+    if not 0 < int(number) << 10 * "bkmgtp".index(unit or "b") <= BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def map_text(df: DataFrame, text: str, compute: Callable[[pa.Array], dict], schema: str,
              keep_text: bool = True) -> DataFrame:
     """Append columns that ``compute`` derives from whole Arrow batches of ``text``.
@@ -45,9 +53,7 @@ def map_text(df: DataFrame, text: str, compute: Callable[[pa.Array], dict], sche
     ``schema`` is the DDL of the added columns; ``compute`` returns one sequence
     per added column. Without ``keep_text`` the text does not travel back.
     """
-    spark = df.sparkSession
-    if int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch").rstrip("b")) > BATCH_BYTES:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    bound_batches(df.sparkSession)
     added = StructType.fromDDL(schema)
     gone = {f.name.lower() for f in added}
     at = df.columns.index(text)
