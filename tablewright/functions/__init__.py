@@ -1,6 +1,6 @@
 """Column-level helpers: string comparison policy and exact money aggregation."""
 
-from tablewright.functions.money import avg_money, sum_money
+from tablewright.functions.money import sum_money
 from tablewright.functions.text import CI_AI, ci, ci_equals, first_char_in, smallest_spelling
 
-__all__ = ["CI_AI", "avg_money", "ci", "ci_equals", "first_char_in", "smallest_spelling", "sum_money"]
+__all__ = ["CI_AI", "ci", "ci_equals", "first_char_in", "smallest_spelling", "sum_money"]

@@ -9,12 +9,3 @@ from pyspark.sql import functions as F
 def sum_money(c: Column | str) -> Column:
     """Sum of decimal(10,2) amounts as decimal(20,2); NULL when no value."""
     return F.sum(c).cast("decimal(20,2)")
-
-
-def avg_money(c: Column | str, scale: int = 2, precision: int = 11) -> Column:
-    """Mean of decimal amounts, rounded half away from zero to ``scale`` places.
-
-    The quotient is taken at Spark's widest decimal scale before the single
-    rounding, so there is no double rounding; an empty group gives NULL.
-    """
-    return F.round(F.try_divide(F.sum(c), F.count(c)), scale).cast(f"decimal({precision},{scale})")

@@ -1,9 +1,7 @@
-"""Column defaults and type coercion on assignment."""
+"""Column defaults on assignment."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +25,3 @@ def fill_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
             value = spec.defaults.get(f.name)
             cols.append(F.lit(value).cast(f.dataType).alias(f.name))
     return df.select(cols)
-
-
-def coerce_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert columns to their target types on assignment (ANSI casts: a value that
-    cannot be represented raises instead of silently becoming NULL)."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
-
-
-def uncastable(df: DataFrame, types: Mapping[str, str], id_col: str = "id") -> DataFrame:
-    """(row id, column, value) for values that would not survive the conversion."""
-    parts = [df.where(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull())
-             .select(F.col(id_col).alias("row_id"), F.lit(c).alias("column_name"),
-                     F.col(c).cast("string").alias("value"))
-             for c, t in types.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -21,8 +21,7 @@ table is staged.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -32,6 +31,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import ci
 from tablewright.operators import commit as commits
 from tablewright.operators.defaults import fill_defaults
+from tablewright.operators.hierarchy import Save, climb
 from tablewright.sources.spec import TableSpec
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, duplicates bigint, rows_rejected bigint, rows_loaded bigint"
@@ -89,25 +89,17 @@ def assess(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -
     return assessed.select(*spec.columns, F.array_compact(F.array(*reasons)).alias("_reasons"))
 
 
-def reject_orphans(assessed: DataFrame, spec: TableSpec, stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def reject_orphans(assessed: DataFrame, spec: TableSpec, save: Save) -> DataFrame:
     """Add a reason to rows whose reference into their own table names no row that loads.
 
-    Rejecting a row rejects the rows below it, level by level until none is left,
-    however deep the hierarchy; ``stage`` writes each level and reads it back.
+    Rejecting a row rejects the rows below it, however deep the hierarchy; ``save``
+    writes the steps in between and reads them back.
     """
     for ref in (r for r in spec.references if r.parent == spec.name):
         good = assessed.where(F.size("_reasons") == 0)
-        keys = good.select(F.col(ref.parent_column).alias("_up"))
-        level = stage(good.where(F.col(ref.column).isNotNull()).join(keys, F.col(ref.column) == F.col("_up"), "left_anti")
-                      .select(F.col(ref.parent_column).alias("_lost")), f"{ref.column}-0")
-        lost = level
-        while not level.isEmpty():
-            below = good.join(level, F.col(ref.column) == F.col("_lost"), "left_semi")
-            found = below.select(F.col(ref.parent_column).alias("_lost")).join(lost, "_lost", "left_anti")
-            level = stage(found, f"{ref.column}-{uuid.uuid4().hex[:8]}")
-            lost = lost.unionAll(level)
-        lost = lost.distinct().withColumn("_broken", F.lit(True))
-        reason = F.when(F.col("_broken") & (F.size("_reasons") == 0), F.array(F.lit(f"unknown {ref.column}")))
+        chains = climb(good, ref.column, lambda df, step: save(df, f"{ref.column}-{step}"), ref.parent_column)
+        lost = chains.where("NOT rooted").select(F.col("node").alias("_lost"))
+        reason = F.when(F.col("_lost").isNotNull() & (F.size("_reasons") == 0), F.array(F.lit(f"unknown {ref.column}")))
         assessed = assessed.join(lost, F.col(ref.parent_column) == F.col("_lost"), "left").select(
             *spec.columns, F.coalesce(reason, "_reasons").alias("_reasons"))
     return assessed
@@ -176,6 +168,17 @@ def load_tables(spark: SparkSession, raw: Mapping[str, DataFrame], specs: Mappin
     return spark.read.parquet(f"{out_root}/{run_id}/{REPORT}")
 
 
+def load_table(spark: SparkSession, raw: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], out_root: str) -> DataFrame:
+    """Load one table whose ``parents`` exist already; returns the loaded rows.
+
+    The rejected rows and their reasons are committed with it.
+    """
+    run_id = commits.new_run_id()
+    _, good = _load_one(spark, spec.name, spec, raw, parents, out_root, run_id)
+    commits.commit(spark, out_root, run_id, [spec.name, QUARANTINE])
+    return good
+
+
 def load_in_memory(raw: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> dict[str, DataFrame]:
     """The rows a load would keep, as lazy DataFrames (no files written).
 

@@ -31,5 +31,11 @@ EMPLOYEES = TableSpec(
     lengths={"first_name": 15, "middle_name": 1, "last_name": 20}, defaults={"salary": 0},
     references=(Reference("store_id", "stores"), Reference("manager_id", "employees")))
 
+# Employees as the payroll system delivers them, for all stores together.
+STAFF = TableSpec(
+    "stores_employees", schema("id bigint, first_name string, middle_name string, last_name string, salary decimal(19,2), "
+                               "hire_date date, manager_id bigint"),
+    required=("id", "first_name", "last_name", "salary", "hire_date"), references=(Reference("manager_id", "stores_employees"),))
+
 TABLES: dict[str, TableSpec] = {s.name: s for s in (PICTURES, CATEGORIES, PRODUCTS, TOWNS, ADDRESSES, STORES,
                                                     PRODUCTS_STORES, EMPLOYEES)}

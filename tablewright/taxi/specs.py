@@ -50,5 +50,14 @@ COURSES = TableSpec(
     ),
 )
 
+# Which drivers share which cars.
+CARS_DRIVERS = TableSpec(
+    name="taxi_cars_drivers",
+    schema=schema("car_id bigint, driver_id bigint"),
+    key=("car_id", "driver_id"),
+    required=("car_id", "driver_id"),
+    references=(Reference("car_id", "taxi_cars"), Reference("driver_id", "taxi_drivers")),
+)
+
 # In load order: parents before the children that reference them.
 TABLES: dict[str, TableSpec] = {s.name: s for s in (CATEGORIES, ADDRESSES, CLIENTS, DRIVERS, CARS, COURSES)}
