@@ -28,10 +28,14 @@ from tablewright.llm.frames import map_text, stage, take, texts
 
 # Lowest hashes by which copies find their original, and how many of them must agree.
 STAR_KEYS, STAR_MATCHES = 6, 3
-# Every document has one in SAMPLED of its shingles counted, at places that differ between documents. From FREQUENT
-# counts on a shingle is known as frequent; the number doubles until at most MOST_FREQUENT shingles are.
-# These counts decide only the order of shingles, thus the cost and not the result.
-SAMPLED, FREQUENT, MOST_FREQUENT = 8, 3, 10_000_000
+# A shingle is known as frequent from FREQUENT documents on; the number doubles until at most MOST_FREQUENT shingles are.
+# Shingles are counted by 32 bits, a range of COUNTED codes at a time. Counts decide only the order of shingles, thus the cost
+# and not the result.
+FREQUENT, MOST_FREQUENT, COUNTED = 8, 1 << 22, 1 << 22
+# Codes that a task gathers before it passes them on.
+GATHERED = 1 << 22
+# Copies that are verified against their original in one group, and the bits of the filter for documents to verify.
+VERIFIED, FILTER_BITS = 256, 1 << 28
 # Matches a document may demand (all it can if it has fewer shingles), the cost of verifying a pair in shingles sent, and
 # the chance partners of a rare shingle.
 MATCHES = np.array([8, 12, 16, 24])
@@ -123,18 +127,77 @@ def prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray
 
 def _short(shingles: np.ndarray) -> np.ndarray:
     """32 bits of each shingle, by which they are counted."""
-    return shingles.astype(np.int32)
+    return shingles.astype(np.uint32)
 
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Replace the text by the number of its shingles, a hash of the set, its lowest hashes and those to count."""
+    """Replace the text by the number of its shingles, a hash of the set and its lowest hashes."""
     def compute(column: pa.Array) -> dict:
         sets = shingle_sets(texts(column), width)
-        classes = _classes(sets)
-        return {"n_shingles": [len(s) for s in sets], "class": classes, "lowest": [s[:STAR_KEYS] for s in sets],
-                "sampled": [_short(s[c % SAMPLED :: SAMPLED]) for s, c in zip(sets, classes)]}
+        return {"n_shingles": [len(s) for s in sets], "class": _classes(sets), "lowest": [s[:STAR_KEYS] for s in sets]}
 
-    return map_text(docs, "text", compute, "n_shingles long, class long, lowest array<long>, sampled array<int>", keep_text=False)
+    return map_text(docs, "text", compute, "n_shingles long, class long, lowest array<long>", keep_text=False)
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers by significance of their bytes, so that leading zeros lie together and compress."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Short forms of the frequent shingles, sorted, and in how many documents each is.
+
+    Every shingle of every text is counted. Tasks pass on sorted codes as steps
+    from one to the next, and each range of codes is summed in one array.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def passed_on() -> pa.RecordBatch:
+            codes, counts = np.unique(np.concatenate([*held, np.zeros(0, np.uint32)]), return_counts=True)
+            held.clear()
+            ranges = np.searchsorted(codes, np.arange(0, (1 << 32) + 1, COUNTED))
+            rows = [(i, _planes(np.diff(codes[a:b], prepend=np.uint32(i * COUNTED))), _planes(counts[a:b]))
+                    for i, (a, b) in enumerate(zip(ranges, ranges[1:])) if a < b]
+            return pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate((pa.int32(), pa.binary(), pa.binary()))],
+                                              names=["range", "steps", "counts"])
+
+        for batch in batches:
+            held += [_short(s) for s in shingle_sets(texts(batch.column(0)), width)]
+            if sum(map(len, held)) >= GATHERED:
+                yield passed_on()
+        yield passed_on()
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, current = np.zeros(COUNTED, np.uint32), None
+
+        def frequent() -> pa.RecordBatch:
+            at = np.flatnonzero(sums >= FREQUENT)
+            found = pa.RecordBatch.from_arrays([pa.array(at + current * COUNTED, pa.int64()), pa.array(sums[at], pa.int64())], names=["token", "n"])
+            sums.fill(0)
+            return found
+
+        for batch in batches:
+            for number, steps, counts in zip(*[c.to_pylist() for c in batch.columns]):
+                if number != current and current is not None:
+                    yield frequent()
+                current = number
+                sums[np.cumsum(_numbers(steps), dtype=np.int64)] += _numbers(counts)
+        if current is not None:
+            yield frequent()
+
+    gathered = docs.select("text").mapInArrow(gather, "range int, steps binary, counts binary")
+    found = stage(gathered.repartition("range").sortWithinPartitions("range").mapInArrow(add, "token long, n long"), "frequent-shingles")
+    least = FREQUENT
+    while found.where(F.col("n") >= least).count() > MOST_FREQUENT:
+        least *= 2
+    table = found.where(F.col("n") >= least).toArrow()
+    order = np.argsort(table["token"].to_numpy())
+    return table["token"].to_numpy()[order].astype(np.uint32), table["n"].to_numpy()[order].astype(np.float32)
 
 
 def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], width: int, percent: int) -> DataFrame:
@@ -162,18 +225,40 @@ def _classes(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
 
 
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose key is among the ``wanted`` ones, and a few others.
+
+    The keys are marked in a bitmap of limited size, which is sent to the texts,
+    so the texts stay where they are however many are wanted.
+    """
+    bits = max(1 << 20, min(FILTER_BITS, 1 << (64 * wanted.count()).bit_length()))
+
+    def place(key: str) -> tuple[Column, Column]:
+        at = F.pmod(F.xxhash64(key), F.lit(bits))
+        return F.shiftright(at, 15).alias("page"), (at % (1 << 15)).alias("bit")
+
+    pages = wanted.select(*place("key")).repartition("page").groupBy("page").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    marked = docs.select("*", *place("key")).join(F.broadcast(pages), "page")
+    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return marked.where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _verified(pairs: DataFrame, originals: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) of classes whose shingle sets are similar enough."""
-    wanted = stage(pairs.select("a").unionAll(pairs.select("b")).distinct().join(originals.select("a", "key"), "a"), "similar-wanted")
+    ends = pairs.select("a").unionAll(pairs.select("b")).distinct()
+    wanted = stage(ends.join(originals.select("a", "key"), "a"), "similar-wanted")
 
     def compute(column: pa.Array) -> dict:
         found = shingle_sets(texts(column), width)
         return {"class": _classes(found), "shingles": [s.tobytes() for s in found]}
 
-    rows = docs.join(wanted, "key", "leftsemi").select("text")
-    sets = stage(map_text(rows, "text", compute, "class long, shingles binary", keep_text=False), "shingles")
-    sets = sets.dropDuplicates(["class"])
-    sides = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    sets = map_text(_likely(docs, wanted).select("text"), "text", compute, "class long, shingles binary", keep_text=False)
+    sets = stage(sets.join(wanted.select(F.col("a").alias("class")), "class", "leftsemi").dropDuplicates(["class"]), "shingles")
+    # An original with very many copies is compared in several groups.
+    groups = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / VERIFIED).alias("groups"))
+    spread = pairs.join(groups, "b").select("a", "b", F.pmod("a", "groups").alias("part"))
+    rights = sets.toDF("b", "right").join(groups, "b").select("b", "right", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("part"))
+    sides = spread.join(sets.toDF("a", "left"), "a").join(rights, ["b", "part"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,19 +269,7 @@ def _verified(pairs: DataFrame, originals: DataFrame, docs: DataFrame, width: in
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return stage(sides.mapInArrow(check, "a long, b long"), "similar-pairs")
-
-
-def _frequent(signatures: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Short forms of the frequent shingles, sorted, and in how many documents each is by estimate."""
-    counts = signatures.select(F.explode("sampled").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    least = FREQUENT
-    found = stage(counts.where(F.col("n") >= least), "frequent-shingles")
-    while found.where(F.col("n") >= least).count() > MOST_FREQUENT:
-        least *= 2
-    table = found.where(F.col("n") >= least).select("token", (SAMPLED * F.col("n")).cast("float").alias("n")).toArrow()
-    order = np.argsort(table["token"].to_numpy())
-    return table["token"].to_numpy()[order], table["n"].to_numpy()[order]
+    return stage(sides.select("a", "b", "left", "right").mapInArrow(check, "a long, b long"), "similar-pairs")
 
 
 def _star_pairs(classes: DataFrame) -> DataFrame:
@@ -247,10 +320,13 @@ def _prefix_pairs(rows: DataFrame, percent: int) -> DataFrame:
     side = near.select("a", "group", "n", "rest", F.size("known").alias("s"), "fewest", F.posexplode("known").alias("place", "token"))
     side = side.where(F.col("place") < reach(F.col("fewest"), F.col("s"))).drop("fewest")
     other = side.toDF(*[f"{c}_b" for c in side.columns]).withColumnRenamed("a_b", "b")
+    # The smaller set of a pair must hold what two sets of its size have to share. Many texts of one template differ by more,
+    # so none of them is the smaller one and they never meet.
+    side = side.where(F.col("s") + F.col("rest") >= F.ceil(2 * percent * F.col("n") / (100 + percent)))
     least = F.ceil(percent * (F.col("n") + F.col("n_b")) / (100 + percent)) - F.greatest("rest", "rest_b")
     fits = (percent * F.greatest("n", "n_b") <= 100 * F.least("n", "n_b")) & (F.least("s", "s_b") >= least)
     inside = (F.col("place") < reach(least, F.col("s"))) & (F.col("place_b") < reach(least, F.col("s_b")))
-    shared = side.join(other, (F.col("token") == F.col("token_b")) & (F.col("a") < F.col("b")) & (F.col("group") != F.col("group_b")) & fits & inside)
+    shared = side.join(other, (F.col("token") == F.col("token_b")) & (F.struct("n", "a") < F.struct("n_b", "b")) & (F.col("group") != F.col("group_b")) & fits & inside)
     first = shared.groupBy("a", "b", least.alias("least")).count().where(F.col("count") >= F.least("least", F.lit(FIRST_MATCHES)))
     lists = near.select("a", "known")
     both = first.join(lists, "a").join(lists.toDF("b", "known_b"), "b")
@@ -275,13 +351,13 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     grouped = classes.join(groups.toDF("a", "root"), "a", "left").select(
         "key", "a", "n", F.coalesce("root", "a").alias("group"))
 
-    prefixes = _prefixes(plain, _frequent(base), width, percent).join(grouped, ["key", "a"]).dropDuplicates(["key", "a"])
+    prefixes = _prefixes(plain, _frequent(plain, width), width, percent).join(grouped, ["key", "a"]).dropDuplicates(["key", "a"])
     links = _verified(_prefix_pairs(stage(prefixes, "prefixes"), percent), classes, plain, width, percent)
 
     roots = connected_components(stars.unionAll(links)).toDF("a", "root")
     linked = stage(classes.join(roots, "a", "left").select("a", "key", F.coalesce("root", "a").alias("root")), "classes")
     first = linked.groupBy("root").agg(F.min("key").alias("component_id"))
     found = linked.join(first, "root").select(F.col("a").alias("class"), "component_id")
-    return base.drop("sampled").join(found, "class", "left").select(
+    return base.join(found, "class", "left").select(
         F.col("key").alias(key), "n_shingles",
         F.when(F.col("n_shingles") > 0, F.when(F.col("key").isNotNull(), F.col("component_id"))).otherwise(F.col("key")).alias("component_id"))
