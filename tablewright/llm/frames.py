@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 from tablewright.session import new_run_dir
 
 # Arrow batches hand texts to Python; this bounds a batch of very long ones.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def take(df: DataFrame, *names: str) -> DataFrame:

@@ -33,7 +33,7 @@ STAR_KEYS, STAR_MATCHES = 6, 3
 # and not the result.
 FREQUENT, MOST_FREQUENT, COUNTED = 8, 1 << 22, 1 << 22
 # Codes that a task gathers before it passes them on.
-GATHERED = 1 << 22
+GATHERED = 1 << 20
 # Copies that are verified against their original in one group, and the bits of the filter for documents to verify.
 VERIFIED, FILTER_BITS = 256, 1 << 28
 # Matches a document may demand (all it can if it has fewer shingles), the cost of verifying a pair in shingles sent, and
@@ -48,7 +48,7 @@ MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27
 
 
 # Texts are hashed together in chunks of about this many bytes.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 IS_BLANK = np.zeros(256, bool)
@@ -71,7 +71,7 @@ def word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     moved back to the first place.
     """
     data = np.frombuffer(raw, np.uint8)
-    up, down = _powers(max(20, len(raw).bit_length()))
+    up, down = _powers(max(19, len(raw).bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[data] * up[: len(data)], dtype=np.uint64)])
     turns = np.flatnonzero(np.diff(np.concatenate([[True], IS_BLANK[data]])))
     starts, ends = turns[::2], turns[1::2]
@@ -201,7 +201,10 @@ def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], width: int, percent: int) -> DataFrame:
-    """Replace the text by a hash of its shingles (a), the prefix, and how many shingles of that are not ``frequent``."""
+    """Each text as a hash of its shingles (a), their number (n), the prefix, and how many shingles of that are not ``frequent``.
+
+    The prefix holds short forms. Where two shingles share one, the second is left out as if it came after the prefix.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def compute(column: pa.Array) -> dict:
@@ -209,38 +212,46 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], width: i
         sets = shingle_sets(texts(column), width)
         chosen, rare = [], []
         for shingles in sets:
-            counts = np.zeros(len(shingles))
+            codes, counts = _short(shingles), np.zeros(len(shingles))
             if len(known):
-                at = np.minimum(np.searchsorted(known, _short(shingles)), len(known) - 1)
-                counts = np.where(known[at] == _short(shingles), known_counts[at], 0)
+                at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+                counts = np.where(known[at] == codes, known_counts[at], 0)
             places = prefix(shingles, counts, percent) if len(shingles) else np.zeros(0, np.int64)
-            chosen.append(shingles[places])
+            places = places[np.sort(np.unique(codes[places], return_index=True)[1])]
+            chosen.append(codes[places].view(np.int32))
             rare.append(np.count_nonzero(counts[places] == 0))
-        return {"a": _classes(sets), "prefix": chosen, "rare": rare}
+        return {"a": _classes(sets), "n": [len(s) for s in sets], "prefix": chosen, "rare": rare}
+
+    return map_text(docs.select("text"), "text", compute, "a long, n long, prefix array<int>, rare int", keep_text=False)
 
-    return map_text(docs, "text", compute, "a long, prefix array<long>, rare int", keep_text=False)
+
+def _with_groups(prefixes: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of ``prefixes`` for each class, with its group; most classes are one text and a group of their own."""
+    special = classes.where("copies > 1").select("a").unionAll(groups.select(F.col("node").alias("a"))).distinct()
+    marked = _marked(prefixes, "a", stage(special, "special-classes"))
+    alone = marked.where("NOT likely").withColumn("group", F.col("a"))
+    others = marked.where("likely").dropDuplicates(["a"]).join(groups.toDF("a", "root"), "a", "left").withColumn("group", F.coalesce("root", "a"))
+    names = ("a", "group", "n", "rare", "prefix")
+    return alone.select(*names).unionAll(others.select(*names))
 
 
 def _classes(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
 
 
-def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose key is among the ``wanted`` ones, and a few others.
+def _marked(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Add ``likely``: whether the value of ``column`` is in that of ``wanted``; true for a few others too.
 
-    The keys are marked in a bitmap of limited size, which is sent to the texts,
-    so the texts stay where they are however many are wanted.
+    The wanted values are marked in a bitmap of limited size, which is sent to the
+    rows, so these stay where they are however many are wanted.
     """
     bits = max(1 << 20, min(FILTER_BITS, 1 << (64 * wanted.count()).bit_length()))
-
-    def place(key: str) -> tuple[Column, Column]:
-        at = F.pmod(F.xxhash64(key), F.lit(bits))
-        return F.shiftright(at, 15).alias("page"), (at % (1 << 15)).alias("bit")
-
-    pages = wanted.select(*place("key")).repartition("page").groupBy("page").agg(F.bitmap_construct_agg("bit").alias("marks"))
-    marked = docs.select("*", *place("key")).join(F.broadcast(pages), "page")
+    at = F.pmod(F.xxhash64(column), F.lit(bits))
+    place = [F.shiftright(at, 15).alias("page"), (at % (1 << 15)).alias("bit")]
+    pages = wanted.select(*place).repartition("page").groupBy("page").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    joined = rows.select("*", *place).join(F.broadcast(pages), "page", "left")
     byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return marked.where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(*docs.columns)
+    return joined.select(*rows.columns, F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False)).alias("likely"))
 
 
 def _verified(pairs: DataFrame, originals: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -252,7 +263,7 @@ def _verified(pairs: DataFrame, originals: DataFrame, docs: DataFrame, width: in
         found = shingle_sets(texts(column), width)
         return {"class": _classes(found), "shingles": [s.tobytes() for s in found]}
 
-    sets = map_text(_likely(docs, wanted).select("text"), "text", compute, "class long, shingles binary", keep_text=False)
+    sets = map_text(_marked(docs, "key", wanted).where("likely").select("text"), "text", compute, "class long, shingles binary", keep_text=False)
     sets = stage(sets.join(wanted.select(F.col("a").alias("class")), "class", "leftsemi").dropDuplicates(["class"]), "shingles")
     # An original with very many copies is compared in several groups.
     groups = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / VERIFIED).alias("groups"))
@@ -344,15 +355,13 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     plain = take(docs, key, text).toDF("key", "text")
     base = stage(_signatures(plain, width), "signatures")
     classes = stage(base.where("n_shingles > 0 AND key IS NOT NULL").groupBy(F.col("class").alias("a")).agg(
-        F.count(F.lit(1)).alias("copies"), F.min("key").alias("key"), F.max("n_shingles").alias("n"),
-        F.max("lowest").alias("lowest")), "classes")
+        F.count(F.lit(1)).alias("copies"), F.min("key").alias("key"), F.max("lowest").alias("lowest")), "classes")
     stars = _verified(_star_pairs(classes), classes, plain, width, percent)
     groups = stage(connected_components(stars), "star-groups")
-    grouped = classes.join(groups.toDF("a", "root"), "a", "left").select(
-        "key", "a", "n", F.coalesce("root", "a").alias("group"))
 
-    prefixes = _prefixes(plain, _frequent(plain, width), width, percent).join(grouped, ["key", "a"]).dropDuplicates(["key", "a"])
-    links = _verified(_prefix_pairs(stage(prefixes, "prefixes"), percent), classes, plain, width, percent)
+    whole = plain.where("key IS NOT NULL")
+    prefixes = stage(_prefixes(whole, _frequent(whole, width), width, percent).where("n > 0"), "prefixes")
+    links = _verified(_prefix_pairs(_with_groups(prefixes, classes, groups), percent), classes, plain, width, percent)
 
     roots = connected_components(stars.unionAll(links)).toDF("a", "root")
     linked = stage(classes.join(roots, "a", "left").select("a", "key", F.coalesce("root", "a").alias("root")), "classes")
