@@ -41,8 +41,8 @@ def add_columns(df: DataFrame, columns: dict[str, Column], drop: tuple[str, ...]
 
 def bound_batches(spark: SparkSession) -> None:
     """Keep the session's Arrow batches within ``BATCH_BYTES``; a smaller limit stays."""
-    number, unit = re.fullmatch(r"(-?\d+)([bkmgtp]?)b?", spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch").strip().lower()).groups()
-    if not 0 < int(number) << 10 * "bkmgtp".index(unit or "b") <= BATCH_BYTES:
+    number, unit = re.fullmatch(r"(\d+)([bkmgtp]?)b?", spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch").strip().lower()).groups()
+    if int(number) << 10 * "bkmgtp".index(unit or "b") > BATCH_BYTES:
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 

@@ -94,7 +94,7 @@ def train_chain(pages: list[tuple[list[list[int]], list[int]]], rounds: int = 20
 def as_sequence(page: str) -> tuple[list[list[int]], list[int]]:
     """Features and labels of a page with ``data-label`` marks."""
     blocks = read_blocks(page)
-    return [features(b) for b in blocks], [int(b[4] == "keep") for b in blocks]
+    return [features(b) for b in blocks], [int(above.label == "keep") for _, _, above in blocks]
 
 
 @cache

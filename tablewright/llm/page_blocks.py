@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Elements that do not start a new block.
 INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img ins kbd label mark q s samp small span strong sub "
@@ -24,59 +26,97 @@ PLACES = ("article", "main", "nav", "header", "footer", "aside", "form", "figure
 TAGS = ("p", "h1", "h2", "h3", "h4", "li", "div", "td", "blockquote", "pre", "figcaption", "dd", "section", "article")
 
 
+# End tags that pages may leave out: a start tag closes the nearest of these elements, unless one of the limits lies in between.
+CELLS, TABLE = ("td", "th"), ("table",)
+ROWS, GROUPS = (*CELLS, "tr"), (*CELLS, "tr", "thead", "tbody", "tfoot")
+IMPLIED = {
+    "li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)), "td": (CELLS, TABLE), "th": (CELLS, TABLE),
+    "tr": (ROWS, TABLE), "thead": (GROUPS, TABLE), "tbody": (GROUPS, TABLE), "tfoot": (GROUPS, TABLE), "option": (("option",), ("select", "datalist")),
+    "optgroup": (("option", "optgroup"), ("select",))}
+ENDS_PARAGRAPH = frozenset("address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+                           "hgroup hr main menu nav ol p pre search section table ul".split())
+PARAGRAPH_LIMITS = ("table", "td", "th", "caption", "button", "object")
+
+
+class Above(NamedTuple):
+    """What is known of all elements above a text, added up as they open."""
+
+    tag: str = ""
+    block: str = "div"
+    places: frozenset = frozenset()
+    header_in_article: bool = False
+    marks: frozenset = frozenset()
+    label: str | None = None
+    silent: bool = False
+    link: bool = False
+
+
 class BlockReader(HTMLParser):
-    """Collects blocks as (text, linked characters, tags above it, marks of class names above it, label)."""
+    """Collects blocks as (text, linked characters, what is above it)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, frozenset, str | None]] = []
-        self.blocks: list[tuple[str, int, tuple, frozenset, str | None]] = []
+        self.open: list[Above] = [Above()]
+        self.count: Counter[str] = Counter()
+        self.blocks: list[tuple[str, int, Above]] = []
         self.parts: list[str] = []
         self.linked = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            marks = frozenset().union(*(m for _, m, _ in self.open))
-            label = next((x for _, _, x in reversed(self.open) if x), None)
-            self.blocks.append((text, self.linked, tuple(t for t, _, _ in self.open), marks, label))
+            self.blocks.append((text, self.linked, self.open[-1]))
         self.parts, self.linked = [], 0
 
-    def end_head(self) -> None:
-        """Close a head whose end tag the page leaves out."""
-        self.open = self.open[: next((i for i, (t, _, _) in enumerate(self.open) if t == "head"), len(self.open))]
+    def close_nearest(self, tags: tuple[str, ...], limits: tuple[str, ...] = ()) -> None:
+        """Close the elements from the outermost of ``tags`` on that is open within the nearest of ``limits``."""
+        left, cut = sum(self.count[t] for t in tags), None
+        for i in range(len(self.open) - 1, 0, -1):
+            tag = self.open[i].tag
+            if not left or tag in limits:
+                break
+            if tag in tags:
+                left, cut = left - 1, i
+                if not limits:
+                    break
+        if cut:
+            self.count.subtract(a.tag for a in self.open[cut:])
+            del self.open[cut:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
-            self.end_head()
+        if tag == "body" or tag not in IN_HEAD and self.open[-1].tag == "head":
+            self.close_nearest(("head",))
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
             self.flush()
+        if tag in ENDS_PARAGRAPH:
+            self.close_nearest(("p",), PARAGRAPH_LIMITS)
+        if tag in IMPLIED:
+            self.close_nearest(*IMPLIED[tag])
         if tag in VOID:
             return
-        if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
-            self.open.pop()
-        known = dict(attrs)
+        known, above = dict(attrs), self.open[-1]
         names = WORD_BREAK.sub(" ", f"{known.get('class') or ''} {known.get('id') or ''} {known.get('role') or ''}".lower()) if known else ""
         marks = {kind for kind, words in (("clutter", CLUTTER), ("comments", COMMENTS), ("content", CONTENT)) if names and words.search(names)}
-        self.open.append((tag, frozenset(marks), known.get("data-label")))
+        places = above.places | {tag} if tag in PLACES else above.places
+        header = above.header_in_article or tag == "header" and "header" not in above.places and "article" in above.places
+        self.count[tag] += 1
+        self.open.append(Above(tag, above.block if tag in INLINE else tag, places, header, above.marks | marks if marks else above.marks,
+                               known.get("data-label") or above.label, above.silent or tag in SILENT, above.link or tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        self.close_nearest((tag,))
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][0] == "head" and data.strip():
-            self.end_head()
-        if any(t in SILENT for t, _, _ in self.open):
+        if self.open[-1].tag == "head" and data.strip():
+            self.close_nearest(("head",))
+        if self.open[-1].silent:
             return
         self.parts.append(data)
-        if any(t == "a" for t, _, _ in self.open):
+        if self.open[-1].link:
             self.linked += len(data.strip())
 
 
@@ -96,13 +136,12 @@ AT = {name: i for i, name in enumerate(NAMES)}
 
 def features(block: tuple) -> list[int]:
     """Numbers of the binary features that hold for a block."""
-    text, linked, tags, marks, _ = block
-    found = [AT[f"in_{t}"] for t in set(tags) if t in PLACES]
-    blocks = [t for t in tags if t not in INLINE]
-    tag = blocks[-1] if blocks else "div"
+    text, linked, above = block
+    tag, marks = above.block, above.marks
+    found = [AT[f"in_{t}"] for t in above.places]
     found.append(AT.get(f"tag_{tag}", AT["tag_other"]))
     found += [AT[m] for m in marks]
-    inside = "article" in tags or "main" in tags or "content" in marks
+    inside = bool(above.places & {"article", "main"}) or "content" in marks
     if inside and not marks & {"clutter", "comments"}:
         found.append(AT["content_clean"])
     share = linked / len(text)
@@ -116,6 +155,6 @@ def features(block: tuple) -> list[int]:
         found.append(AT["marks_rights"])
     if tag in ("h1", "h2", "h3", "h4") and inside:
         found.append(AT["heading_in_content"])
-    if "header" in tags and "article" in tags[: tags.index("header")]:
+    if above.header_in_article:
         found.append(AT["header_in_article"])
     return found

@@ -9,6 +9,7 @@ joined to the section ends as sorted intervals.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,9 @@ from tablewright.llm.frames import map_text, texts
 # Split pattern that belongs to the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Runs of blanks that are too long for the split pattern.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ids of a rank file: base64 and a number on each line."""
@@ -37,6 +41,22 @@ def encoder(ranks: dict[bytes, int]) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), length
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Tokens of a text.
+
+    The split pattern gives up on very long runs of blanks. It would take such a
+    run as one piece, but for the last blank if a word follows, so these pieces
+    are cut out and encoded on their own.
+    """
+    tokens, start = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode_ordinary(text[start : run.start()])
+        tokens += encoding._encode_single_piece(text[run.start() : end])
+        start = end
+    return tokens + encoding.encode_ordinary(text[start:])
+
+
 @lru_cache(maxsize=1)
 def _encoder(ranks: Broadcast) -> tuple[tiktoken.Encoding, np.ndarray]:
     """Built once for each Python worker."""
@@ -79,7 +99,7 @@ def section_token_counts(docs: DataFrame, rank_file: str, text: str = "text", ru
         encoding, length = _encoder(ranks)
         totals, sections, crossing = [], [], []
         for value in texts(column):
-            ends = np.cumsum(length[np.array(encoding.encode_ordinary(value), np.int64)])
+            ends = np.cumsum(length[np.array(encode(encoding, value), np.int64)])
             counts, crossed = attribute(ends, line_ends(value.encode()), rule) if value else (ends, 0)
             totals.append(len(ends))
             sections.append(counts)

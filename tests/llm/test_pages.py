@@ -57,3 +57,29 @@ def test_normalised_members_open_alone():
         assert gzip.decompress(out.getvalue()[place["offset"] : place["offset"] + place["length"]]) == record
     with pytest.raises(ValueError):
         warc.normalise(io.BytesIO(gzip.compress(records[1][:-9])), io.BytesIO(), io.BytesIO())
+
+
+SENTENCES = [f"This is sentence number {i} of the article, which tells us about the river and the town near it." for i in range(5)]
+
+
+@pytest.mark.parametrize("page", [
+    '<p class="notice">We use cookies.<div class="article">{}</div>',
+    '<table><tr><td class="sidebar"><a href="/">Home</a><td class="content">{}</table>',
+    '<ul class="nav"><li><a href="/">Home</a><li><a href="/b">News</a></ul><article>{}</article>',
+    '<dl class="menu"><dt>Home<dd><a href="/">Start</a></dl><article>{}</article>',
+    '<select><option>One<option>Two</select><article>{}</article>',
+])
+def test_end_tags_may_be_left_out(page):
+    html = f"<html><body>{page.format(''.join(f'<p>{s}' for s in SENTENCES))}</body></html>"
+    assert main_text.main_blocks(html, main_text.default_model()) == SENTENCES
+
+
+def test_a_cell_closes_only_cells_of_its_own_table():
+    blocks = read_blocks('<table><tr><td class="content"><table><tr><td>inner<td>next</table>outer<td>last</table>')
+    assert [(text, "content" in above.marks) for text, _, above in blocks] == [("inner", True), ("next", True), ("outer", True), ("last", False)]
+
+
+def test_what_lies_above_a_block_does_not_grow_with_the_page():
+    for page in ("<table><tr>" + "<td>cell" * 20_000, "<div>text" * 20_000 + "</b>" * 20_000):
+        blocks = read_blocks(page)
+        assert len(blocks) == 20_000 and len(blocks[-1][2].places) <= 1
