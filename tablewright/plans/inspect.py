@@ -41,24 +41,25 @@ class PlanFindings:
         return not (self.python_udfs or self.cartesian_products or self.nested_loop_joins)
 
 
-def _bracket_groups(text: str) -> int:
-    depth, groups = 0, 0
+def _bracket_groups(text: str) -> list[str]:
+    depth, groups = 0, []
     for ch in text:
-        if ch == "[":
-            groups += depth == 0
-            depth += 1
-        elif ch == "]":
-            depth -= 1
+        if ch == "[" and depth == 0:
+            groups.append("")
+        depth += (ch == "[") - (ch == "]")
+        if depth:
+            groups[-1] += ch
     return groups
 
 
 def _unpartitioned_windows(simple_plan: str) -> int:
-    """Window operators printed without a partition spec (``Window [exprs], [order]``)."""
+    """Window operators without a partition spec: ``Window [exprs]``, followed by an order or by nothing."""
     count = 0
     for line in simple_plan.splitlines():
         found = re.search(r"(?:^|[-+: ])Window (\[.*)$", line)
-        if found and _bracket_groups(found.group(1)) < 3:
-            count += 1
+        if found:
+            specs = _bracket_groups(found.group(1))[1:]
+            count += not specs or bool(re.search(r" (ASC|DESC) NULLS ", specs[0]))
     return count
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewright import audits
@@ -26,6 +27,13 @@ def test_plans_stay_on_the_jvm_and_never_pair_all_rows(spark, small, fn):
     assert findings.unpartitioned_windows == 0
 
 
+def test_windows_without_a_partition_are_found(spark):
+    rows = spark.range(9).withColumn("part", F.col("id") % 3)
+    specs = {Window.partitionBy("part"): 0, Window.partitionBy("part").orderBy("id"): 0, Window.orderBy("id"): 1, Window.partitionBy(): 1}
+    for spec, found in specs.items():
+        assert inspect_plan(rows.withColumn("n", F.count("id").over(spec))).unpartitioned_windows == found
+
+
 def test_filters_and_columns_reach_the_scan(spark, small):
     plan = physical_plan(taxi.courses_by_address(spark, small))
     assert "ReadSchema: struct<id:bigint,name:string>" in plan
