@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import Row
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -22,6 +23,10 @@ def _norm(v):
         return v.normalize()
     if isinstance(v, float):
         return round(v, 5)
+    if isinstance(v, list):
+        return [_norm(x) for x in v]
+    if isinstance(v, (dict, Row)):
+        return [_norm(x) for x in (v.values() if isinstance(v, dict) else v)]
     return v
 
 
