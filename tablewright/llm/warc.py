@@ -61,14 +61,17 @@ def parse_head(head: bytes) -> dict[str, str]:
 
 
 def inflate(source: BinaryIO) -> Iterator[bytes]:
-    """The content of a gzip file of any number of members, piece by piece."""
-    unzip = zlib.decompressobj(31)
+    """The content of a gzip file of any number of members, piece by piece; raises if the last one is cut off."""
+    unzip = None
     while data := source.read(BLOCK):
         while data:
+            unzip = unzip or zlib.decompressobj(31)
             yield unzip.decompress(data)
             data = unzip.unused_data
             if unzip.eof:
-                unzip = zlib.decompressobj(31)
+                unzip = None
+    if unzip:
+        raise ValueError("archive ends within a gzip member")
 
 
 def split_records(pieces: Iterator[bytes]) -> Iterator[bytes]:
