@@ -28,12 +28,13 @@ WIDEST = 64
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: matches count if ``group`` has at least ``least`` characters."""
+    """A kind of secret: matches count if ``group`` has at least ``least`` characters; ``span`` is the group that is reported."""
 
     kind: str
     pattern: str
     least: int = 1
     group: int = 0
+    span: int = 0
 
     @cached_property
     def regex(self) -> re.Pattern:
@@ -55,7 +56,9 @@ MORE_RULES = (
     Rule("chat_token", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("payment_key", r"[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    # Looks once from the start of a run of token characters, so that a long run of them is not searched from each of its places.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-])[A-Za-z0-9_-]*?"
+                      r"(eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+)", span=1),
     Rule("url_login", r"[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s/:@]+:[^\s/@]+@[A-Za-z0-9]"),
 )
 
@@ -163,7 +166,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
             for row in candidates(rule, postings, len(part)):
                 for match in rule.regex.finditer(part[row]):
                     if match.end(rule.group) - match.start(rule.group) >= rule.least:
-                        found[row].append((match.start(), number, match.end()))
+                        found[row].append((match.start(rule.span), number, match.end(rule.span)))
         return {"secrets": [[{"kind": rules[n].kind, "start": a, "end": b} for a, n, b in sorted(x)] for x in found]}
 
     return map_text(docs, text, compute, "secrets array<struct<kind: string, start: int, end: int>>", keep_text)
