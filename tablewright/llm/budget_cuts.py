@@ -18,12 +18,14 @@ BITS = 60
 STEP = 15
 
 
-def cut_points(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+def cut_points(rows: DataFrame, budgets: DataFrame, last_slack: float = 1.0) -> DataFrame:
     """(part, cut) from rows (part, weight, place) and budgets (part, budget, slack).
 
     Rows of a part placed below ``cut`` weigh about its budget. Refining stops
     once the boundary bucket holds one place or weighs no more than ``slack``;
-    the bucket then goes to the side that comes nearer. A null part is a part.
+    the bucket then goes to the side that comes nearer. Before the last step, which
+    tells places apart by their lowest bits, the slack is ``last_slack`` times as
+    large. A null part is a part.
     """
     found = stage(budgets.select("part", F.col("budget").cast("double").alias("budget"), F.col("slack").cast("double").alias("slack"),
                            F.lit(0).cast("long").alias("cut"), F.lit(True).alias("open")), "cut-points")
@@ -38,7 +40,7 @@ def cut_points(rows: DataFrame, budgets: DataFrame) -> DataFrame:
                     .groupBy("part").agg(F.max_by(F.struct("bucket", "weight", "mixed", "allowed",
                                                            (F.col("left") - F.col("before")).alias("left")), "bucket").alias("b")))
         boundary = boundary.select(F.col("part").alias("edge"), "b")
-        again = F.col("b.mixed") & (F.col("b.weight") > F.col("b.allowed")) & F.lit(shift > 0)
+        again = F.col("b.mixed") & (F.col("b.weight") > F.col("b.allowed") * (last_slack if shift == STEP else 1.0)) & F.lit(shift > 0)
         side = F.when(~again & (2 * F.col("b.left") >= F.col("b.weight")), 1).otherwise(0)
         found = stage(found.join(boundary, F.col("part").eqNullSafe(F.col("edge")), "left").select(
             "part", F.coalesce("b.left", "budget").alias("budget"), "slack",

@@ -19,8 +19,9 @@ from tablewright.llm.frames import add_columns, lookup, stage, take
 
 # Cells that a dimension is divided into, and bits of a place for cell, text and key.
 CELL_BITS, TEXT_BITS, KEY_BITS = 10, 35, 15
-# Share of a leaf's bytes by which a cut may miss; larger groups of equal texts are split.
+# Share of a leaf's bytes that a cut leaves undivided, and how many times as much for equal texts; larger groups of them are split.
 SLACK = 0.002
+GROUP_SLACK = 10
 # Rows that are numbered together.
 CHUNK = 20_000
 
@@ -102,7 +103,7 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
         axis = lookup(rows, "node", plan.select("at", "axis"), "at").where("axis IS NOT NULL")
         place = F.shiftleft(F.element_at("cells", F.col("axis")).cast("long"), TEXT_BITS + KEY_BITS) + F.col("tail")
         found = cut_points(axis.select(F.col("node").alias("part"), F.col("size").alias("weight"), place.alias("place")),
-                           plan.select(F.col("at").alias("part"), "budget", "slack"))
+                           plan.select(F.col("at").alias("part"), "budget", "slack"), GROUP_SLACK)
         levels.append(stage(lookup(plan.select("at", "axis", "upper"), "at", found, "part"), "shard-level"))
         rows = _descend(rows, levels[-1])
     for level in levels:
