@@ -21,6 +21,8 @@ from tablewright.session import new_run_dir
 
 # Arrow batches hand texts to Python; this bounds a batch of very long ones.
 BATCH_BYTES = 2 << 20
+# Characters that are coded together in arrays.
+PORTION = 1 << 20
 
 
 def take(df: DataFrame, *names: str) -> DataFrame:
@@ -79,6 +81,19 @@ def texts(column: pa.Array) -> list[str]:
     return ["" if t is None else t for t in column.to_pylist()]
 
 
+def portions(batch: list[str]) -> Iterator[list[str]]:
+    """Consecutive texts of about ``PORTION`` characters, which are coded together."""
+    part, size = [], 0
+    for text in batch:
+        part.append(text)
+        size += len(text)
+        if size >= PORTION:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 

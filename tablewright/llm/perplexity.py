@@ -8,12 +8,14 @@ nats per word: line noise, shouting or symbol litter costs more than prose, and
 tables or lists of tiny tokens cost less. Each language gets its own lower and
 upper bound around its median, measured over all distinct texts that pass the base
 rules. Copies of a text count once, so that many of them do not move the bounds.
+
+Spelling says nothing about the order of words, so a second model, of word pairs (see
+``word_order``), sets another upper bound per language: shuffled words exceed it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,17 +24,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.frames import add_columns, lookup, map_text, stage, take, texts
+from tablewright.llm.frames import add_columns, bound_batches, lookup, map_text, portions, stage, take, texts
+from tablewright.llm.word_order import fit_word_order, known_words, order_figures
 
 BITS = 7
 SPACE = 32
 BLANKS = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
-PORTION = 1 << 20
 # Band limits as shares of the median: a constant part and one divided by the root of the word count.
 LOW = (0.06, 0.6)
 HIGH = (0.15, 1.0)
+# The same for the disorder of words, by the root of the number of word pairs.
+DISORDER = (0.15, 1.0)
 
 
 def symbols(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,19 +54,6 @@ def symbols(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return out, np.cumsum(sizes) - sizes
 
 
-def portions(batch: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts of about ``PORTION`` characters, which are coded together."""
-    part, size = [], 0
-    for text in batch:
-        part.append(text)
-        size += len(text)
-        if size >= PORTION:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
 def trigrams(symbol: np.ndarray) -> np.ndarray:
     """Packed trigram that ends at each position from the third on."""
     s = symbol.astype(np.int32)
@@ -148,7 +139,15 @@ def kneser_ney(tri: np.ndarray, counts: np.ndarray) -> NgramModel:
     return NgramModel(tri, log(tri_p), pair, log(pair_p), context, log(back), log(single), log(single_back))
 
 
-def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
+def weigh_copies(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(text, copies): every text with the number of rows that hold the same one."""
+    bound_batches(docs.sparkSession)
+    source = take(docs, text).toDF("text").withColumn("hash", F.xxhash64("text"))
+    repeated = stage(source.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "repeated-texts")
+    return source.join(repeated, "hash", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+
+
+def count_trigrams(weighted: DataFrame) -> DataFrame:
     """(ngram, n) over all distinct texts; each task sends one row per distinct trigram.
 
     Each of k equal texts adds a k-th of its counts, so texts need not be brought together.
@@ -172,15 +171,12 @@ def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])], names=["ngram", "n"])
 
-    source = take(docs, text).toDF("text").withColumn("hash", F.xxhash64("text"))
-    repeated = stage(source.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "repeated-texts")
-    counted = source.join(repeated, "hash", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
-    return counted.mapInArrow(run, "ngram long, n double").groupBy("ngram").agg(F.round(F.sum("n")).cast("long").alias("n"))
+    return weighted.mapInArrow(run, "ngram long, n double").groupBy("ngram").agg(F.round(F.sum("n")).cast("long").alias("n"))
 
 
-def fit_model(docs: DataFrame, text: str = "text") -> NgramModel:
+def fit_model(weighted: DataFrame) -> NgramModel:
     """Count with Spark and smooth on the driver, which gets at most 128**3 n-grams."""
-    counts = count_trigrams(docs, text).toArrow()
+    counts = count_trigrams(weighted).toArrow()
     return kneser_ney(counts["ngram"].to_numpy(), counts["n"].to_numpy())
 
 
@@ -233,26 +229,48 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text", keep_tex
     return add_columns(scored, {"base_failed": failed})
 
 
+def disordered_texts(passed: DataFrame, order: DataFrame) -> DataFrame:
+    """(key) of the texts in ``passed`` (lang, hash) whose words are in less order than their language's bound allows.
+
+    The key is the exclusive or of the hashes of language and text.
+    """
+    known = stage(passed.join(order, "hash"), "texts-in-languages")
+    usual = known.groupBy("lang").agg(F.percentile_approx("disorder", 0.5, 10000).alias("usual"))
+    bound = F.col("usual") * (1 + DISORDER[0] + DISORDER[1] / F.sqrt("n_pairs"))
+    return (known.join(usual.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of"))).where(F.col("disorder") > bound)
+            .select(F.xxhash64("lang").bitwiseXOR(F.col("hash")).alias("key")).distinct())
+
+
 def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang", keep_text: bool = True) -> DataFrame:
-    """Add the figures of ``score_texts`` and ``kept``.
-
-    A document is kept if it passes the base rules and its surprise lies in the
-    band of its language: from ``LOW`` below to ``HIGH`` above the median of the
-    language's distinct texts, both as shares of that median and wider for short
-    texts, whose mean varies more. Null and empty texts have no words and fail
-    the base rules; a null language is a language of its own. Equal texts of one
-    language get equal verdicts. With ``keep_text`` every input column comes back
-    and texts are scored twice (for the medians and for the verdict) rather than
-    stored; without, the small figures are stored between the two steps.
+    """Add the figures of ``score_texts``, ``in_order`` and ``kept``.
+
+    A document is kept if it passes the base rules, its surprise lies in the band of
+    its language and its words are in order. The band goes from ``LOW`` below to
+    ``HIGH`` above the median of the language's distinct texts, both as shares of that
+    median and wider for short texts, whose mean varies more. ``in_order`` is false
+    where word pairs surprise more than ``DISORDER`` above the language's median; it is
+    true for texts without pairs of known words and for those that fail the base rules.
+    Null and empty texts have no words and fail the base rules; a null language is a
+    language of its own. Equal texts of one language get equal verdicts. With
+    ``keep_text`` every input column comes back and texts are scored twice (for the
+    medians and for the verdict) rather than stored; without, the small figures are
+    stored between the two steps.
     """
-    scored = score_texts(docs, fit_model(docs, text), text, keep_text)
+    weighted = weigh_copies(docs, text)
+    scored = score_texts(docs, fit_model(weighted), text, keep_text)
     if not keep_text:
         scored = stage(scored, "quality-scores")
     passed = take(scored, lang, HASH, "surprise", "base_failed").toDF("lang", "hash", "surprise", "failed").where("NOT failed")
-    distinct = passed.groupBy("lang", "hash").agg(F.max("surprise").alias("surprise"))
-    middles = stage(distinct.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 10000).alias("middle")),
-                    "quality-bands")
+    distinct = stage(passed.groupBy("lang", "hash").agg(F.max("surprise").alias("surprise")), "distinct-scores")
+    middles = stage(distinct.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 10000).alias("middle"),
+                                                 F.first(F.xxhash64("lang")).alias("_lang_hash")), "quality-bands")
+    order = order_figures(weighted, *fit_word_order(weighted, known_words(docs, text)))
+    disordered = stage(disordered_texts(distinct.select("lang", "hash"), order).withColumn("_disordered", F.lit(True)), "disordered-texts")
     judged = lookup(scored, lang, middles, "lang")
+    judged = add_columns(judged, {"_key": F.col("_lang_hash").bitwiseXOR(F.col(HASH))})
+    judged = lookup(judged, "_key", disordered, "key")
     root = F.sqrt(F.greatest("n_words", F.lit(1)))
     usual = (F.col("surprise") / F.col("middle")).between(1 - (LOW[0] + LOW[1] / root), 1 + (HIGH[0] + HIGH[1] / root))
-    return add_columns(judged, {"kept": ~F.col("base_failed") & F.coalesce(usual, F.lit(True))}, drop=("middle", HASH))
+    in_order = F.col("_disordered").isNull() | F.col("base_failed")
+    return add_columns(judged, {"in_order": in_order, "kept": ~F.col("base_failed") & F.coalesce(usual, F.lit(True)) & in_order},
+                       drop=("middle", HASH, "_lang_hash", "_key", "_disordered"))
