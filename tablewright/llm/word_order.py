@@ -1,6 +1,6 @@
 """How well the order of a text's words fits all other texts: a word-pair model joined for scoring.
 
-Every word that makes up at least one in ``LIMIT`` of all words is known, so there are at most
+Every word that makes up at least one in ``LIMIT`` of all repeated words is known, so there are at most
 ``LIMIT`` known words, held as a sorted array of hashes. Pairs of neighbouring known words are
 counted over all distinct texts; that table grows with the corpus and stays partitioned. Only its
 most frequent pairs, again at most ``LIMIT``, are sent to every task. The others meet the texts
@@ -27,6 +27,8 @@ LIMIT = 1 << ID_BITS
 SEPARATORS = b" \t\n\r\x0b\x0c.,;:!?\"()"
 # Words or pairs that a task gathers before it counts them together and passes them on.
 GATHERED = 1 << 21
+# Remainders by this prime (near 2**27) mark the joined pairs in a filter of 16 MB; texts send only pairs that it has.
+FILTER_SIZE = 134217689
 
 
 # A word's hash is a polynomial in ODD whose coefficients are the hashes of its bytes, modulo 2**64.
@@ -105,7 +107,7 @@ def discounts(counts: dict[int, int]) -> np.ndarray:
 
 
 def known_words(docs: DataFrame, text: str, limit: int = LIMIT) -> np.ndarray:
-    """Sorted hashes of the words that make up one in ``limit`` of all words or more, and occur twice."""
+    """Sorted hashes of the words that make up one in ``limit`` or more of all words that occur twice."""
 
     def flush(words, counts):
         word, group = np.unique(np.concatenate(words), return_inverse=True)
@@ -126,7 +128,7 @@ def known_words(docs: DataFrame, text: str, limit: int = LIMIT) -> np.ndarray:
         if size:
             yield flush(words, counts)
 
-    counts = stage(take(docs, text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    counts = stage(take(docs, text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n >= 2"), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     return np.sort(counts.where(F.col("n") >= max(2, total / limit)).select("word").toArrow()["word"].to_numpy())
 
@@ -155,26 +157,68 @@ def count_pairs(weighted: DataFrame, words: np.ndarray) -> DataFrame:
     return weighted.mapInArrow(run, "pair long, n double").groupBy("pair").agg(F.round(F.sum("n")).cast("long").alias("n"))
 
 
+def sum_up_single_pairs(pairs: DataFrame) -> DataFrame:
+    """(kind, pair, n): pairs that occur twice or more as ``pair``; the others only as numbers by ``first`` and ``second`` word."""
+
+    def run(batches):
+        first, second = np.zeros(LIMIT, np.int64), np.zeros(LIMIT, np.int64)
+        rows = lambda kind, key, n: pa.RecordBatch.from_arrays([pa.array([kind] * len(key), pa.string()), pa.array(key), pa.array(n)], names=["kind", "pair", "n"])
+        for batch in batches:
+            pair, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            once = pair[n < 2]
+            first += np.bincount(once >> ID_BITS, minlength=LIMIT)
+            second += np.bincount(once & LIMIT - 1, minlength=LIMIT)
+            yield rows("pair", pair[n >= 2], n[n >= 2])
+        for kind, counts in (("first", first), ("second", second)):
+            used = np.flatnonzero(counts)
+            yield rows(kind, used, counts[used])
+
+    return pairs.mapInArrow(run, "kind string, pair long, n long")
+
+
 def fit_word_order(weighted: DataFrame, words: np.ndarray, limit: int = LIMIT) -> tuple[WordOrder, DataFrame]:
     """The model that every task gets, and the partitioned table (pair, n) of the pairs that it leaves out.
 
-    Pairs that occur once are in neither: no text finds them in another one.
+    The model holds the most frequent pairs, at most ``limit``. Pairs that occur once
+    are in neither: no text finds them in another one.
     """
-    pairs = stage(count_pairs(weighted, words), "word-pairs")
-    first, second, n = F.shiftright("pair", ID_BITS), F.col("pair").bitwiseAND(LIMIT - 1), F.col("n")
-    cut = discounts({r["n"]: r["count"] for r in pairs.where("n <= 4").groupBy("n").count().collect()})
-    weight = F.when(n == 1, float(cut[1])).when(n == 2, float(cut[2])).otherwise(float(cut[3]))
-    starts = pairs.groupBy(first.alias("word")).agg(F.sum("n").alias("total"), F.sum(weight).alias("cut")).toArrow()
-    ends = pairs.groupBy(second.alias("word")).count().toArrow()
-    total, left_over, follows = np.ones(len(words)), np.ones(len(words)), np.full(len(words), 0.5)
-    at = starts["word"].to_numpy()
-    total[at] = starts["total"].to_numpy()
-    left_over[at] = starts["cut"].to_numpy() / total[at]
+    table = stage(sum_up_single_pairs(count_pairs(weighted, words)), "word-pairs")
+    pairs, n = table.where("kind = 'pair'").select("pair", "n"), F.col("n")
+    once = {kind: table.where(F.col("kind") == kind).groupBy("pair").agg(F.sum("n").alias("n")).toArrow() for kind in ("first", "second")}
+    singles = int(once["first"]["n"].to_numpy().sum())
+    cut = discounts({1: singles} | {r["n"]: r["count"] for r in pairs.where("n <= 4").groupBy("n").count().collect()})
+    weight = F.when(n == 2, float(cut[2])).otherwise(float(cut[3]))
+    starts = pairs.groupBy(F.shiftright("pair", ID_BITS).alias("word")).agg(F.sum("n").alias("total"), F.sum(weight).alias("cut")).toArrow()
+    ends = pairs.groupBy(F.col("pair").bitwiseAND(LIMIT - 1).alias("word")).count().toArrow()
+    total, left, follows = np.zeros(len(words)), np.zeros(len(words)), np.full(len(words), 0.5)
+    total[once["first"]["pair"].to_numpy()] += once["first"]["n"].to_numpy()
+    left += cut[1] * total
+    total[starts["word"].to_numpy()] += starts["total"].to_numpy()
+    left[starts["word"].to_numpy()] += starts["cut"].to_numpy()
+    follows[once["second"]["pair"].to_numpy()] += once["second"]["n"].to_numpy()
     follows[ends["word"].to_numpy()] += ends["count"].to_numpy()
-    follows /= max(follows.sum(), 1)
-    often = max(2, (pairs.agg(F.sum("n")).first()[0] or 0) / limit)
-    top = pairs.where(n >= often).toArrow().sort_by("pair")
-    return WordOrder(words, total, left_over, follows, cut, top["pair"].to_numpy(), top["n"].to_numpy()), pairs.where((n >= 2) & (n < often))
+    size = F.floor(8 * F.log2("n"))
+    held, least = 0, 1 << 20
+    for row in pairs.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        held += row["count"]
+        if held > limit:
+            break
+        least = row["size"]
+    top = pairs.where(size >= least).toArrow().sort_by("pair")
+    seen = total > 0
+    model = WordOrder(words, np.where(seen, total, 1), np.where(seen, left / np.maximum(total, 1), 1), follows / max(follows.sum(), 1), cut,
+                      top["pair"].to_numpy(), top["n"].to_numpy())
+    return model, pairs.where(size < least)
+
+
+def pair_filter(rare: DataFrame) -> np.ndarray:
+    """Bits of the remainders that the pairs in ``rare`` have; its size is fixed."""
+    place = F.col("pair") % FILTER_SIZE + 1
+    parts = rare.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
+    out = np.zeros((FILTER_SIZE // 32768 + 1, 4096), np.uint8)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
+        out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.reshape(-1)
 
 
 def order_figures(weighted: DataFrame, model: WordOrder, rare: DataFrame) -> DataFrame:
@@ -184,6 +228,7 @@ def order_figures(weighted: DataFrame, model: WordOrder, rare: DataFrame) -> Dat
     same words alone: below 1 where the order is usual, and 1 or more where it tells nothing.
     """
     shared = weighted.sparkSession.sparkContext.broadcast(model)
+    joined = weighted.sparkSession.sparkContext.broadcast(pair_filter(rare))
 
     def distinct_pairs(batch):
         """Pairs of a batch's distinct texts: hash of the text, share of its copies that the batch holds, pair, occurrences."""
@@ -206,7 +251,8 @@ def order_figures(weighted: DataFrame, model: WordOrder, rare: DataFrame) -> Dat
     def rare_pairs(batches):
         for batch in batches:
             hashes, share, text, pair, own = distinct_pairs(batch)
-            left = find(shared.value.pair, pair) < 0
+            place = pair % FILTER_SIZE
+            left = ((joined.value[place >> 3] >> (place & 7).astype(np.uint8) & 1) > 0) & (find(shared.value.pair, pair) < 0)
             text = text[left]
             yield pa.RecordBatch.from_arrays([pa.array(hashes[text]), pa.array(share[text].astype(np.float32)), pa.array(pair[left]),
                                               pa.array(own[left].astype(np.int32))], names=["hash", "share", "pair", "own"])

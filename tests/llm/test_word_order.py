@@ -65,9 +65,9 @@ def test_joined_pairs_score_like_those_sent_to_tasks(spark, prose):
     weighted = perplexity.weigh_copies(prose)
     words = word_order.known_words(prose, "text")
     figures = []
-    for limit in (word_order.LIMIT, 2000):
+    for limit in (word_order.LIMIT, 300):
         model, rare = word_order.fit_word_order(weighted, words, limit)
-        assert (rare.count() > 0) == (limit == 2000)
+        assert (rare.count() > 0) == (limit == 300)
         figures.append({r["hash"]: (r["n_pairs"], r["disorder"]) for r in word_order.order_figures(weighted, model, rare).collect()})
     assert figures[0].keys() == figures[1].keys() and len(figures[0]) >= 400
     assert np.allclose([figures[0][k] for k in figures[0]], [figures[1][k] for k in figures[0]], rtol=1e-5)
