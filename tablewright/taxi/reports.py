@@ -77,22 +77,22 @@ def courses_per_car(t: Tables) -> DataFrame:
 def category_revenue(t: Tables) -> DataFrame:
     """Per car category: rides, distinct cars and clients, total and mean bill.
 
-    Rides are first reduced to one row per (car, client) pair, which carries
-    the ride count and bill sums; the two distinct counts then run over those
-    pairs instead of over every ride.
+    Ride counts and bills are summed per car first. Clients are counted apart, over
+    distinct (category, client) pairs of two numbers, so that a task that removes
+    repeats holds nothing else.
     """
-    pairs = t["taxi_courses"].groupBy("car_id", "client_id").agg(
+    per_car = t["taxi_courses"].groupBy("car_id").agg(
         F.count(F.lit(1)).alias("rides"), F.sum("bill").alias("bill_sum"), F.count("bill").alias("bill_n"))
     cars_ = t["taxi_cars"].select(F.col("id").alias("car_id"), "category_id")
     cats = t["taxi_categories"].select(F.col("id").alias("category_id"), "name")
-    joined = pairs.join(cars_, "car_id").join(cats, "category_id")
-    out = joined.groupBy("category_id", "name").agg(
+    served = t["taxi_courses"].select("car_id", "client_id").join(cars_, "car_id").select("category_id", "client_id").distinct()
+    clients_ = served.groupBy("category_id").agg(F.count("client_id").alias("clients"))
+    out = per_car.join(cars_, "car_id").join(cats, "category_id").groupBy("category_id", "name").agg(
         F.sum("rides").cast("bigint").alias("rides"),
         F.count_distinct("car_id").alias("cars"),
-        F.count_distinct("client_id").alias("clients"),
         F.sum("bill_sum").cast("decimal(20,2)").alias("total_bill"),
         F.sum("bill_n").alias("_n"),
-    )
+    ).join(clients_, "category_id")
     return out.select("category_id", "name", "rides", "cars", "clients", "total_bill",
                       F.round(F.try_divide(F.col("total_bill"), F.col("_n")), 2)
                       .cast("decimal(11,2)").alias("avg_bill"))

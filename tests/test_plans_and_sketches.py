@@ -47,6 +47,11 @@ def test_rides_meet_cars_only_after_aggregation(spark, small):
     assert tree.index("HashAggregate") > tree.index("Join")
 
 
+def test_revenue_holds_no_row_per_car_and_client(spark, small):
+    keys = [line for line in physical_plan(taxi.category_revenue(spark, small)).splitlines() if line.startswith("Keys")]
+    assert keys and not [k for k in keys if "car_id#" in k and "client_id#" in k]
+
+
 def test_distinct_estimates_within_five_percent(spark, medium):
     got = taxi.approx_distinct_clients_per_address(spark, medium)
     rides = spark.read.parquet(f"{medium}/taxi_courses.parquet")
