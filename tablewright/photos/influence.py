@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tablewright.operators import commit as commits
 from tablewright.photos import load
@@ -52,13 +53,15 @@ def influence(spark: SparkSession, t: dict[str, DataFrame], out_root: str, error
     if not n:
         return users.select("user_id", "fans", F.lit(0.0).alias("score"))
 
+    # Every round reads the pairs by fan, so they are dealt out once and stay on the executors' disks.
+    dealt = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fan").persist(StorageLevel.DISK_ONLY)
     least = (1 - FOLLOW) / n
     scores = users.select("*", F.lit(1 / n).alias("score"))
     idle = users.where("idols = 0").count() / n
     # What is left to change falls by a factor of at least FOLLOW in each round.
     for number in range(math.ceil(math.log(error * least / 2, FOLLOW))):
         shares = scores.where("idols > 0").select(F.col("user_id").alias("fan"), (F.col("score") / F.col("idols")).alias("share"))
-        given = pairs.join(shares, "fan").groupBy(F.col("idol").alias("user_id")).agg(F.sum("share").alias("given"))
+        given = dealt.join(shares, "fan").groupBy(F.col("idol").alias("user_id")).agg(F.sum("share").alias("given"))
         new = least + FOLLOW * (F.coalesce("given", F.lit(0.0)) + idle / n)
         moved = scores.join(given, "user_id", "left").select("user_id", "idols", "fans", new.alias("score"), F.abs(new - F.col("score")).alias("change"))
         moved = save(moved, f"_rounds/{number}")
@@ -66,6 +69,7 @@ def influence(spark: SparkSession, t: dict[str, DataFrame], out_root: str, error
         scores = moved.drop("change")
         if change <= error * least:
             break
+    dealt.unpersist()
     return scores.select("user_id", "fans", "score")
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
 from tablewright.operators import commit as commits
 from tablewright.photos import influence, privacy
 from tablewright.photos.specs import TABLES
+from tablewright.plans import physical_plan
 
 from .oracle import assert_matches, duck
 
@@ -112,3 +114,21 @@ def test_influence_without_users_or_likes(spark, tmp_path):
     assert influence.influence(spark, none, str(tmp_path / "a")).collect() == []
     got = influence.influence(spark, t | {"photo_likes": none["photo_likes"]}, str(tmp_path / "b")).collect()
     assert {(r.fans, round(r.score, 9)) for r in got} == {(0, round(1 / 30, 9))}
+
+
+def test_influence_deals_out_pairs_once(spark, tmp_path, monkeypatch):
+    plans, write = {}, commits.stage
+
+    def keep_plan(df, root, run_id, name):
+        plans[name] = physical_plan(df)
+        return write(df, root, run_id, name)
+
+    monkeypatch.setattr(influence.commits, "stage", keep_plan)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        influence.influence(spark, site(spark)[0], str(tmp_path / "dealt"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The shares are dealt by fan in every round, the pairs are not.
+    assert len(re.findall(r"hashpartitioning\(fan#\d+L, \d+\), ENSURE_REQUIREMENTS", plans["_rounds/1"])) == 1
