@@ -1,10 +1,13 @@
-"""How well the order of a text's words fits all other texts: a word-pair model joined for scoring.
+"""How well the order of a text's words fits all other texts: a model of word pairs.
 
 Every word that makes up at least one in ``LIMIT`` of all repeated words is known, so there are at most
 ``LIMIT`` known words, held as a sorted array of hashes. Pairs of neighbouring known words are
-counted over all distinct texts; that table grows with the corpus and stays partitioned. Only its
-most frequent pairs, again at most ``LIMIT``, are sent to every task. The others meet the texts
-that hold them in a join, which has no hot keys because these pairs are rare.
+counted over all distinct texts; that table grows with the corpus and stays partitioned.
+
+Texts are gathered in blocks, which keep their words as numbers. A block sends each of its pairs once
+to the part of the table that counts it, and gets the counts back in the same order. What travels
+thus grows in proportion to the texts, however many pairs they share. The pairs of a small
+corpus go to every task instead.
 
 Probabilities follow modified Kneser-Ney smoothing. A text's own occurrences are taken off the
 counts first; otherwise shuffled words would look usual because the text itself was counted.
@@ -17,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +31,8 @@ LIMIT = 1 << ID_BITS
 SEPARATORS = b" \t\n\r\x0b\x0c.,;:!?\"()"
 # Words or pairs that a task gathers before it counts them together and passes them on.
 GATHERED = 1 << 21
-# Remainders by this prime (near 2**27) mark the joined pairs in a filter of 16 MB; texts send only pairs that it has.
-FILTER_SIZE = 134217689
+# Fewest parts of the table of pairs.
+PARTS = 15
 
 
 # A word's hash is a polynomial in ODD whose coefficients are the hashes of its bytes, modulo 2**64.
@@ -59,21 +63,36 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def known_pairs(part: list[str], words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of neighbouring known words: number of the text, packed pair, occurrences in the text."""
-    text, word = word_hashes(part)
-    ids = find(words, word)
+def distinct_pairs(text: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of neighbouring words of a text, leaving out negative ids: number of the text, packed pair, occurrences in it."""
     near = (ids[:-1] >= 0) & (ids[1:] >= 0) & (text[:-1] == text[1:])
-    text, pair = text[:-1][near], (ids[:-1] << ID_BITS | ids[1:])[near]
-    order = np.lexsort((pair, text))
-    text, pair = text[order], pair[order]
-    first = np.flatnonzero(np.concatenate([np.ones(min(len(pair), 1), bool), (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])]))
-    return text[first], pair[first], np.diff(np.append(first, len(pair)))
+    code, own = np.unique((text[:-1] << 2 * ID_BITS | ids[:-1] << ID_BITS | ids[1:])[near], return_counts=True)
+    return code >> 2 * ID_BITS, code & (1 << 2 * ID_BITS) - 1, own
+
+
+def distinct_texts(batch: pa.RecordBatch) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different texts of a batch of (text, copies), their hashes, and the share of its copies that the batch holds."""
+    part = texts(batch.column(0))
+    hashes, at, held = np.unique(np.array([xxhash.xxh3_64_intdigest(t.encode()) for t in part], np.uint64).view(np.int64),
+                                 return_index=True, return_counts=True)
+    return [part[i] for i in at], hashes, held / batch.column(1).to_numpy()[at]
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers by significance of their bytes, so that leading zeros lie together, and compressed."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
 
 
 @dataclass
 class WordOrder:
-    """Known words, what each word adds to a pair's probability, and the most frequent pairs."""
+    """Known words, what each word adds to a pair's probability, and the repeated pairs of a small corpus.
+
+    Otherwise ``parts`` is the number of parts that the table of pairs has.
+    """
 
     words: np.ndarray
     total: np.ndarray
@@ -82,6 +101,7 @@ class WordOrder:
     discount: np.ndarray
     pair: np.ndarray
     pair_n: np.ndarray
+    parts: int
 
     def unseen(self, pair: np.ndarray) -> np.ndarray:
         """Probability of the second word if no other text has the pair."""
@@ -91,12 +111,15 @@ class WordOrder:
         """What one counted occurrence adds to the probability, as a multiple of ``unseen``."""
         return 1 / (self.total[pair >> ID_BITS] * self.unseen(pair))
 
-    def gain(self, pair: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """Nats that the frequent pairs save each time, compared with unseen ones; 0 for other pairs."""
+    def counted(self, pair: np.ndarray) -> np.ndarray:
+        """Occurrences of each pair in all texts; 0 for pairs that the model does not hold."""
         at = find(self.pair, pair)
-        others = np.where(at >= 0, self.pair_n[at] - own, 0) if len(self.pair) else np.zeros(len(pair), np.int64)
-        others = np.maximum(others, 0)
-        return np.log1p((others - self.discount[np.minimum(others, 3)]) * self.lift(pair))
+        return np.where(at >= 0, self.pair_n[at], 0) if len(self.pair) else np.zeros(len(pair), np.int64)
+
+    def surprise(self, pair: np.ndarray, own: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Nats for the second word of each pair, which occurs ``n`` times in all texts and ``own`` times in this one."""
+        others = np.maximum(n - own, 0)
+        return -np.log(self.unseen(pair)) - np.log1p((others - self.discount[np.minimum(others, 3)]) * self.lift(pair))
 
 
 def discounts(counts: dict[int, int]) -> np.ndarray:
@@ -134,139 +157,161 @@ def known_words(docs: DataFrame, text: str, limit: int = LIMIT) -> np.ndarray:
 
 
 def count_pairs(weighted: DataFrame, words: np.ndarray) -> DataFrame:
-    """(pair, n) over all distinct texts from (text, copies); each of k copies adds a k-th."""
+    """(pair, n) over all distinct texts from (text, copies); each of k copies adds a k-th. A row for each pair suits small tables."""
     shared = weighted.sparkSession.sparkContext.broadcast(words)
 
-    def flush(pairs, weights):
-        pair, group = np.unique(np.concatenate(pairs), return_inverse=True)
-        return pa.RecordBatch.from_arrays([pa.array(pair), pa.array(np.bincount(group, np.concatenate(weights), len(pair)))], names=["pair", "n"])
-
     def run(batches):
-        pairs, weights, size = [], [], 0
         for batch in batches:
-            text, pair, own = known_pairs(texts(batch.column(0)), shared.value)
-            pairs.append(pair)
-            weights.append(own / batch.column(1).to_numpy()[text])
-            size += len(pair)
-            if size >= GATHERED:
-                yield flush(pairs, weights)
-                pairs, weights, size = [], [], 0
-        if size:
-            yield flush(pairs, weights)
+            part, _, share = distinct_texts(batch)
+            text, word = word_hashes(part)
+            text, pair, own = distinct_pairs(text, find(shared.value, word))
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(own * share[text])], names=["pair", "n"])
 
     return weighted.mapInArrow(run, "pair long, n double").groupBy("pair").agg(F.round(F.sum("n")).cast("long").alias("n"))
 
 
-def sum_up_single_pairs(pairs: DataFrame) -> DataFrame:
-    """(kind, pair, n): pairs that occur twice or more as ``pair``; the others only as numbers by ``first`` and ``second`` word."""
+def number_words(weighted: DataFrame, words: np.ndarray) -> DataFrame:
+    """Blocks of texts from (text, copies): (block, hashes, shares, size, words).
+
+    ``words`` holds ``size`` packed numbers. Known words count from 2, 1 is any other word, and 0 ends a text.
+    """
+    shared = weighted.sparkSession.sparkContext.broadcast(words)
+    schema = "block long, hashes array<long>, shares array<double>, size long, words binary"
 
     def run(batches):
-        first, second = np.zeros(LIMIT, np.int64), np.zeros(LIMIT, np.int64)
-        rows = lambda kind, key, n: pa.RecordBatch.from_arrays([pa.array([kind] * len(key), pa.string()), pa.array(key), pa.array(n)], names=["kind", "pair", "n"])
+        block, held = TaskContext.get().partitionId() << 32, []
+
+        def gathered():
+            hashes, shares, numbers = (np.concatenate(x) for x in zip(*held))
+            return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([hashes]), pa.array([shares]), pa.array([len(numbers)]),
+                                               pa.array([packed(numbers)])], names=["block", "hashes", "shares", "size", "words"])
+
         for batch in batches:
-            pair, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            once = pair[n < 2]
-            first += np.bincount(once >> ID_BITS, minlength=LIMIT)
-            second += np.bincount(once & LIMIT - 1, minlength=LIMIT)
-            yield rows("pair", pair[n >= 2], n[n >= 2])
-        for kind, counts in (("first", first), ("second", second)):
-            used = np.flatnonzero(counts)
-            yield rows(kind, used, counts[used])
+            part, hashes, share = distinct_texts(batch)
+            text, word = word_hashes(part)
+            ends = np.searchsorted(text, np.arange(len(part)), "right")
+            held.append((hashes, share, np.insert(find(shared.value, word) + 2, ends, 0)))
+            if sum(len(numbers) for *_, numbers in held) >= GATHERED:
+                yield gathered()
+                block, held = block + 1, []
+        if held:
+            yield gathered()
+
+    return weighted.mapInArrow(run, schema)
+
 
-    return pairs.mapInArrow(run, "kind string, pair long, n long")
+def block_pairs(size: int, words: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``distinct_pairs`` of a block's texts."""
+    numbers = unpacked(words, size)
+    return distinct_pairs(np.cumsum(numbers == 0), numbers - 2)
+
+
+def by_part(pair: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of sorted pairs by the part of the table that counts them, and where each part starts and ends."""
+    part = pair % parts
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1))
+
+
+def send_pairs(blocks: DataFrame, parts: int) -> DataFrame:
+    """(part, block, size, steps, n): each pair of a block once, and its occurrences in the block.
+
+    The pairs of a part have the same remainder by ``parts``; the steps are those between their quotients.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for block, shares, size, words in zip(*[c.to_pylist() for c in batch.columns]):
+                text, pair, own = block_pairs(size, words)
+                pair, at = np.unique(pair, return_inverse=True)
+                n = np.bincount(at, own * np.array(shares)[text], len(pair))
+                order, edge = by_part(pair, parts)
+                pair, n = pair[order], n[order]
+                rows = [(i, block, b - a, packed(np.diff(pair[a:b] // parts, prepend=0)), packed(n[a:b])) for i, (a, b) in enumerate(zip(edge, edge[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate((pa.int64(),) * 3 + (pa.binary(),) * 2)],
+                                                 names=["part", "block", "size", "steps", "n"])
+
+    return blocks.select("block", "shares", "size", "words").mapInArrow(run, "part long, block long, size long, steps binary, n binary")
+
+
+# How many pairs start with a word, by their occurrences (the last: any number), their occurrences together, and how many end with it.
+WORD_FIGURES = ("once", "twice", "thrice", "four", "starts", "total", "ends")
+
+
+def count_part(rows: pa.Table, parts: int) -> pa.Table:
+    """Counts of all pairs in one part: for each block in the order in which it sent them, and summed up by word."""
+    part, block, size, steps, n = (c.to_pylist() for c in rows.columns)
+    quotients = np.concatenate([np.cumsum(unpacked(x, k)) for x, k in zip(steps, size)])
+    pair, at = np.unique(quotients * parts + part[0], return_inverse=True)
+    n = np.rint(np.bincount(at, np.concatenate([unpacked(x, k, np.float64) for x, k in zip(n, size)]))).astype(np.int64)
+    replies = pa.table({"part": part, "block": block, "counts": [packed(n[x]) for x in np.split(at, np.cumsum(size)[:-1])]})
+    first, second = pair >> ID_BITS, pair & LIMIT - 1
+    figures = [np.bincount(first[n == k], minlength=LIMIT) for k in (1, 2, 3, 4)]
+    figures += [np.bincount(first, minlength=LIMIT), np.bincount(first, n, LIMIT).astype(np.int64), np.bincount(second, minlength=LIMIT)]
+    used = np.flatnonzero(figures[4] + figures[6])
+    sums = pa.table({"word": used} | {name: x[used] for name, x in zip(WORD_FIGURES, figures)})
+    return pa.concat_tables([replies, sums], promote_options="default")
 
 
 def fit_word_order(weighted: DataFrame, words: np.ndarray, limit: int = LIMIT) -> tuple[WordOrder, DataFrame]:
-    """The model that every task gets, and the partitioned table (pair, n) of the pairs that it leaves out.
+    """The model that every task gets, and the blocks of texts with the counts of their pairs.
 
-    The model holds the most frequent pairs, at most ``limit``. Pairs that occur once
-    are in neither: no text finds them in another one.
+    If all texts have at most ``limit`` words, the model holds the pairs itself and there are no such blocks.
     """
-    table = stage(sum_up_single_pairs(count_pairs(weighted, words)), "word-pairs")
-    pairs, n = table.where("kind = 'pair'").select("pair", "n"), F.col("n")
-    once = {kind: table.where(F.col("kind") == kind).groupBy("pair").agg(F.sum("n").alias("n")).toArrow() for kind in ("first", "second")}
-    singles = int(once["first"]["n"].to_numpy().sum())
-    cut = discounts({1: singles} | {r["n"]: r["count"] for r in pairs.where("n <= 4").groupBy("n").count().collect()})
-    weight = F.when(n == 2, float(cut[2])).otherwise(float(cut[3]))
-    starts = pairs.groupBy(F.shiftright("pair", ID_BITS).alias("word")).agg(F.sum("n").alias("total"), F.sum(weight).alias("cut")).toArrow()
-    ends = pairs.groupBy(F.col("pair").bitwiseAND(LIMIT - 1).alias("word")).count().toArrow()
-    total, left, follows = np.zeros(len(words)), np.zeros(len(words)), np.full(len(words), 0.5)
-    total[once["first"]["pair"].to_numpy()] += once["first"]["n"].to_numpy()
-    left += cut[1] * total
-    total[starts["word"].to_numpy()] += starts["total"].to_numpy()
-    left[starts["word"].to_numpy()] += starts["cut"].to_numpy()
-    follows[once["second"]["pair"].to_numpy()] += once["second"]["n"].to_numpy()
-    follows[ends["word"].to_numpy()] += ends["count"].to_numpy()
-    size = F.floor(8 * F.log2("n"))
-    held, least = 0, 1 << 20
-    for row in pairs.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
-        held += row["count"]
-        if held > limit:
-            break
-        least = row["size"]
-    top = pairs.where(size >= least).toArrow().sort_by("pair")
-    seen = total > 0
-    model = WordOrder(words, np.where(seen, total, 1), np.where(seen, left / np.maximum(total, 1), 1), follows / max(follows.sum(), 1), cut,
-                      top["pair"].to_numpy(), top["n"].to_numpy())
-    return model, pairs.where(size < least)
-
-
-def pair_filter(rare: DataFrame) -> np.ndarray:
-    """Bits of the remainders that the pairs in ``rare`` have; its size is fixed."""
-    place = F.col("pair") % FILTER_SIZE + 1
-    parts = rare.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
-    out = np.zeros((FILTER_SIZE // 32768 + 1, 4096), np.uint8)
-    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
-        out[part - 1] = np.frombuffer(bits, np.uint8)
-    return out.reshape(-1)
-
-
-def order_figures(weighted: DataFrame, model: WordOrder, rare: DataFrame) -> DataFrame:
+    blocks = stage(number_words(weighted, words), "numbered-words")
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    parts = max(PARTS, size // GATHERED) | 1
+    counted = stage(send_pairs(blocks, parts).groupBy("part").applyInArrow(
+        lambda rows: count_part(rows, parts), "part long, block long, counts binary, word long, " + ", ".join(f"{c} long" for c in WORD_FIGURES)), "pair-counts")
+    table = counted.where("word IS NOT NULL").groupBy("word").agg(*[F.sum(c).alias(c) for c in WORD_FIGURES]).toArrow()
+    figure = {c: np.zeros(len(words)) for c in WORD_FIGURES}
+    for c in WORD_FIGURES:
+        figure[c][table["word"].to_numpy()] = table[c].to_numpy()
+    cut = discounts({k: int(figure[c].sum()) for k, c in enumerate(WORD_FIGURES[:4], 1)})
+    left = cut[1] * figure["once"] + cut[2] * figure["twice"] + cut[3] * (figure["starts"] - figure["once"] - figure["twice"])
+    total, follows, small = figure["total"], figure["ends"] + 0.5, size <= limit
+    pairs = count_pairs(weighted, words).where(F.lit(small) & (F.col("n") >= 2)).toArrow().sort_by("pair")
+    model = WordOrder(words, np.maximum(total, 1), np.where(total > 0, left / np.maximum(total, 1), 1), follows / max(follows.sum(), 1), cut,
+                      pairs["pair"].to_numpy(), pairs["n"].to_numpy(), 0 if small else parts)
+    replies = counted.where("block IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("replies"))
+    return model, blocks.join(replies, "block").where(F.lit(not small))
+
+
+def order_figures(weighted: DataFrame, model: WordOrder, blocks: DataFrame) -> DataFrame:
     """(hash, n_pairs, disorder) of every distinct text that has pairs of known words.
 
     ``disorder`` is the surprise at words given the word before, divided by the surprise at the
     same words alone: below 1 where the order is usual, and 1 or more where it tells nothing.
     """
     shared = weighted.sparkSession.sparkContext.broadcast(model)
-    joined = weighted.sparkSession.sparkContext.broadcast(pair_filter(rare))
 
-    def distinct_pairs(batch):
-        """Pairs of a batch's distinct texts: hash of the text, share of its copies that the batch holds, pair, occurrences."""
-        part = texts(batch.column(0))
-        hashes, at, held = np.unique(np.array([xxhash.xxh3_64_intdigest(t.encode()) for t in part], np.uint64).view(np.int64),
-                                     return_index=True, return_counts=True)
-        text, pair, own = known_pairs([part[i] for i in at], shared.value.words)
-        return hashes, held / batch.column(1).to_numpy()[at], text, pair, own
+    def sums(hashes, share, text, pair, own, n):
+        m = shared.value
+        add = lambda values: share * np.bincount(text, values, len(hashes))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes, add(own), add(own * m.surprise(pair, own, n)), add(-own * np.log(m.follows[pair & LIMIT - 1])))],
+                                          names=["hash", "n_pairs", "spent", "alone"])
 
-    def sums(batches):
-        for batch in batches:
-            hashes, share, text, pair, own = distinct_pairs(batch)
-            m = shared.value
-            add = lambda values: np.bincount(text, values, len(hashes))
-            spent = add(own * (-np.log(m.unseen(pair)) - m.gain(pair, own)))
-            alone = add(-own * np.log(m.follows[pair & LIMIT - 1]))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes, share * add(own), share * spent, share * alone)],
-                                             names=["hash", "n_pairs", "spent", "alone"])
-
-    def rare_pairs(batches):
+    def of_texts(batches):
         for batch in batches:
-            hashes, share, text, pair, own = distinct_pairs(batch)
-            place = pair % FILTER_SIZE
-            left = ((joined.value[place >> 3] >> (place & 7).astype(np.uint8) & 1) > 0) & (find(shared.value.pair, pair) < 0)
-            text = text[left]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[text]), pa.array(share[text].astype(np.float32)), pa.array(pair[left]),
-                                              pa.array(own[left].astype(np.int32))], names=["hash", "share", "pair", "own"])
-
-    def lifts(batches):
+            part, hashes, share = distinct_texts(batch)
+            text, word = word_hashes(part)
+            text, pair, own = distinct_pairs(text, find(shared.value.words, word))
+            yield sums(hashes, share, text, pair, own, shared.value.counted(pair))
+
+    def of_blocks(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.lift(batch.column(0).to_numpy()))], names=["pair", "n", "lift"])
-
-    others = F.greatest(F.col("n") - F.col("own"), F.lit(0))
-    cut = F.element_at(F.array(*[F.lit(float(d)) for d in model.discount]), (F.least(others, F.lit(3)) + 1).cast("int"))
-    saved = F.col("share") * F.col("own") * F.log1p((others - cut) * F.col("lift"))
-    gains = (weighted.mapInArrow(rare_pairs, "hash long, share float, pair long, own int")
-             .join(rare.mapInArrow(lifts, "pair long, n long, lift double"), "pair")
-             .select("hash", F.lit(0.0).alias("n_pairs"), (-saved).alias("spent"), F.lit(0.0).alias("alone")))
-    whole = weighted.mapInArrow(sums, "hash long, n_pairs double, spent double, alone double")
-    figures = whole.unionByName(gains).groupBy("hash").agg(*[F.sum(c).alias(c) for c in ("n_pairs", "spent", "alone")])
+            for hashes, shares, size, words, replies in zip(*[c.to_pylist() for c in batch.columns]):
+                text, pair, own = block_pairs(size, words)
+                sent, at = np.unique(pair, return_inverse=True)
+                order, edge = by_part(sent, shared.value.parts)
+                n = np.zeros(len(sent), np.int64)
+                for reply in replies:
+                    a, b = edge[reply["part"]], edge[reply["part"] + 1]
+                    n[order[a:b]] = unpacked(reply["counts"], b - a)
+                yield sums(np.array(hashes), np.array(shares), text, pair, own, n[at])
+
+    schema = "hash long, n_pairs double, spent double, alone double"
+    parts = (blocks.select("hashes", "shares", "size", "words", "replies").mapInArrow(of_blocks, schema) if model.parts
+             else weighted.mapInArrow(of_texts, schema))
+    figures = parts.groupBy("hash").agg(*[F.sum(c).alias(c) for c in ("n_pairs", "spent", "alone")])
     return figures.where("n_pairs > 0.5 AND alone > 0").select("hash", "n_pairs", (F.col("spent") / F.col("alone")).alias("disorder"))

@@ -78,3 +78,12 @@ def test_shuffled_words_are_rejected(prose):
     assert len(judged) > 500
     assert not judged[judged.mixed].in_order.any()
     assert judged[~judged.mixed].in_order.all()
+
+
+def test_blocks_send_each_pair_once_however_many_texts_share_it(spark, prose):
+    weighted = perplexity.weigh_copies(prose).coalesce(1)
+    words = word_order.known_words(prose, "text")
+    blocks = word_order.number_words(weighted, words)
+    assert blocks.count() == 1
+    sent = word_order.send_pairs(blocks, 15).agg(F.count("part"), F.sum("size")).first()
+    assert tuple(sent) == (15, word_order.count_pairs(weighted, words).count())
