@@ -35,7 +35,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     ranked = keyed.select("key", doc_id.alias("doc_id")).join(groups, "key")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
     first = stage(ranked.groupBy("component").agg(F.min_by(F.struct("key", "n"), order).alias("first")).select("first.*"), "first")
-    kept = keyed.join(first.select("key"), "key", "leftsemi")
+    # Only the texts that are dropped, and a few others, are shuffled; most stay where they are.
+    dropped = stage(groups.select("key").join(first, "key", "leftanti"), "dropped")
+    marked = similar_texts.mark_likely(keyed, "key", dropped)
+    kept = marked.where("NOT likely").unionAll(marked.where("likely").join(dropped, "key", "leftanti").select(*marked.columns))
     kept = kept if first.where("n > 1").isEmpty() else kept.dropDuplicates(["key"])
     return kept.select(*plain.columns).toDF(*docs.columns)
 

@@ -228,7 +228,7 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], width: i
 def _with_groups(prefixes: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
     """One row of ``prefixes`` for each class, with its group; most classes are one text and a group of their own."""
     special = classes.where("copies > 1").select("a").unionAll(groups.select(F.col("node").alias("a"))).distinct()
-    marked = _marked(prefixes, "a", stage(special, "special-classes"))
+    marked = mark_likely(prefixes, "a", stage(special, "special-classes"))
     alone = marked.where("NOT likely").withColumn("group", F.col("a"))
     others = marked.where("likely").dropDuplicates(["a"]).join(groups.toDF("a", "root"), "a", "left").withColumn("group", F.coalesce("root", "a"))
     names = ("a", "group", "n", "rare", "prefix")
@@ -239,7 +239,7 @@ def _classes(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
 
 
-def _marked(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+def mark_likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Add ``likely``: whether the value of ``column`` is in that of ``wanted``; true for a few others too.
 
     The wanted values are marked in a bitmap of limited size, which is sent to the
@@ -263,7 +263,7 @@ def _verified(pairs: DataFrame, originals: DataFrame, docs: DataFrame, width: in
         found = shingle_sets(texts(column), width)
         return {"class": _classes(found), "shingles": [s.tobytes() for s in found]}
 
-    sets = map_text(_marked(docs, "key", wanted).where("likely").select("text"), "text", compute, "class long, shingles binary", keep_text=False)
+    sets = map_text(mark_likely(docs, "key", wanted).where("likely").select("text"), "text", compute, "class long, shingles binary", keep_text=False)
     sets = stage(sets.join(wanted.select(F.col("a").alias("class")), "class", "leftsemi").dropDuplicates(["class"]), "shingles")
     # An original with very many copies is compared in several groups.
     groups = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / VERIFIED).alias("groups"))
