@@ -10,18 +10,21 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tablewright.llm.budget_cuts import cut_points
-from tablewright.llm.frames import add_columns, lookup, stage, take
+from tablewright.llm.frames import add_columns, bound_batches, lookup, stage, take
 
 # Cells that a dimension is divided into, and bits of a place for cell, text and key.
 CELL_BITS, TEXT_BITS, KEY_BITS = 10, 35, 15
 # Share of a leaf's bytes that a cut leaves undivided, and how many times as much for equal texts; larger groups of them are split.
 SLACK = 0.002
 GROUP_SLACK = 10
+# Columns of the nodes that a level of the tree cuts.
+CUT = {"at": pa.int32(), "axis": pa.int32(), "upper": pa.int32(), "budget": pa.float64(), "slack": pa.float64()}
 # Rows that are numbered together.
 CHUNK = 20_000
 
@@ -74,6 +77,7 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     shards. The driver holds one row for each node of the tree.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     names = list(dimensions(F.col(text)))
     plain = take(docs, key, text)
     ends = _measure(plain, key, text).agg(*[f(n).alias(f"{n}_{e}") for n in names for f, e in ((F.min, "low"), (F.max, "high"))],
@@ -99,7 +103,8 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
                     cuts.append((node, 1 + widths.index(max(widths)), node + low, size * low / leaves, SLACK * size / leaves))
         if not cuts:
             break
-        plan = stage(spark.createDataFrame(cuts, "at int, axis int, upper int, budget double, slack double"), "shard-nodes")
+        # From an Arrow table, unlike from a list, no executor has to start Python.
+        plan = stage(spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(zip(*cuts), CUT.values())], names=list(CUT))), "shard-nodes")
         axis = lookup(rows, "node", plan.select("at", "axis"), "at").where("axis IS NOT NULL")
         place = F.shiftleft(F.element_at("cells", F.col("axis")).cast("long"), TEXT_BITS + KEY_BITS) + F.col("tail")
         found = cut_points(axis.select(F.col("node").alias("part"), F.col("size").alias("weight"), place.alias("place")),

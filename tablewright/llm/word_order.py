@@ -29,8 +29,8 @@ from tablewright.llm.frames import portions, stage, take, texts
 ID_BITS = 20
 LIMIT = 1 << ID_BITS
 SEPARATORS = b" \t\n\r\x0b\x0c.,;:!?\"()"
-# Words or pairs that a task gathers before it counts them together and passes them on.
-GATHERED = 1 << 21
+# Words that a block of texts gathers, different words that a task counts together, and numbers that it works on at a time.
+GATHERED, COUNTED, SLICE = 1 << 21, 1 << 20, 1 << 18
 # Fewest parts of the table of pairs.
 PARTS = 15
 
@@ -132,24 +132,22 @@ def discounts(counts: dict[int, int]) -> np.ndarray:
 def known_words(docs: DataFrame, text: str, limit: int = LIMIT) -> np.ndarray:
     """Sorted hashes of the words that make up one in ``limit`` or more of all words that occur twice."""
 
-    def flush(words, counts):
-        word, group = np.unique(np.concatenate(words), return_inverse=True)
-        return pa.RecordBatch.from_arrays([pa.array(word), pa.array(np.bincount(group, np.concatenate(counts), len(word)).astype(np.int64))],
-                                          names=["word", "n"])
+    def merged(held):
+        words, counts = (np.concatenate(x) for x in zip(*held))
+        word, group = np.unique(words, return_inverse=True)
+        return word, np.bincount(group, counts, len(word)).astype(np.int64)
 
     def run(batches):
-        words, counts, size = [], [], 0
+        held = []
         for batch in batches:
             for part in portions(texts(batch.column(0))):
-                word, n = np.unique(word_hashes(part)[1], return_counts=True)
-                words.append(word)
-                counts.append(n)
-                size += len(word)
-                if size >= GATHERED:
-                    yield flush(words, counts)
-                    words, counts, size = [], [], 0
-        if size:
-            yield flush(words, counts)
+                held.append(np.unique(word_hashes(part)[1], return_counts=True))
+                if sum(len(word) for word, _ in held) >= COUNTED:
+                    held = [merged(held)]
+                    if len(held[0][0]) >= COUNTED // 2:
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held.pop()], names=["word", "n"])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged(held)], names=["word", "n"])
 
     counts = stage(take(docs, text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n >= 2"), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -184,13 +182,13 @@ def number_words(weighted: DataFrame, words: np.ndarray) -> DataFrame:
         def gathered():
             hashes, shares, numbers = (np.concatenate(x) for x in zip(*held))
             return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([hashes]), pa.array([shares]), pa.array([len(numbers)]),
-                                               pa.array([packed(numbers)])], names=["block", "hashes", "shares", "size", "words"])
+                                               pa.array([packed(numbers.astype(np.int64))])], names=["block", "hashes", "shares", "size", "words"])
 
         for batch in batches:
             part, hashes, share = distinct_texts(batch)
             text, word = word_hashes(part)
             ends = np.searchsorted(text, np.arange(len(part)), "right")
-            held.append((hashes, share, np.insert(find(shared.value, word) + 2, ends, 0)))
+            held.append((hashes, share, np.insert(find(shared.value, word).astype(np.int32) + 2, ends, 0)))
             if sum(len(numbers) for *_, numbers in held) >= GATHERED:
                 yield gathered()
                 block, held = block + 1, []
@@ -201,9 +199,26 @@ def number_words(weighted: DataFrame, words: np.ndarray) -> DataFrame:
 
 
 def block_pairs(size: int, words: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``distinct_pairs`` of a block's texts."""
+    """The ``distinct_pairs`` of a block's texts, sought in a few texts at a time."""
     numbers = unpacked(words, size)
-    return distinct_pairs(np.cumsum(numbers == 0), numbers - 2)
+    ends = np.flatnonzero(numbers == 0) + 1
+    edges = [0, *np.unique([*ends[np.searchsorted(ends, np.arange(SLICE, size, SLICE))], size])]
+    found = []
+    for a, b in zip(edges, edges[1:]):
+        text, pair, own = distinct_pairs(np.cumsum(numbers[a:b] == 0), numbers[a:b] - 2)
+        found.append(((text + np.searchsorted(ends, a, "right")).astype(np.int32), pair, own.astype(np.int32)))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def block_counts(shares: list[float], size: int, words: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of a block, sorted, and the occurrences of each."""
+    text, pair, own = block_pairs(size, words)
+    n = own * np.array(shares)[text]
+    del text, own
+    order = np.argsort(pair)
+    pair, n = pair[order], n[order]
+    first = np.flatnonzero(np.diff(pair, prepend=-1))
+    return pair[first], np.add.reduceat(n, first)
 
 
 def by_part(pair: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -222,14 +237,13 @@ def send_pairs(blocks: DataFrame, parts: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             for block, shares, size, words in zip(*[c.to_pylist() for c in batch.columns]):
-                text, pair, own = block_pairs(size, words)
-                pair, at = np.unique(pair, return_inverse=True)
-                n = np.bincount(at, own * np.array(shares)[text], len(pair))
+                pair, n = block_counts(shares, size, words)
                 order, edge = by_part(pair, parts)
-                pair, n = pair[order], n[order]
-                rows = [(i, block, b - a, packed(np.diff(pair[a:b] // parts, prepend=0)), packed(n[a:b])) for i, (a, b) in enumerate(zip(edge, edge[1:])) if a < b]
-                yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate((pa.int64(),) * 3 + (pa.binary(),) * 2)],
-                                                 names=["part", "block", "size", "steps", "n"])
+                for i, (a, b) in enumerate(zip(edge, edge[1:])):
+                    if a < b:
+                        row = i, block, b - a, packed(np.diff(pair[order[a:b]] // parts, prepend=0)), packed(n[order[a:b]])
+                        yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, (pa.int64(),) * 3 + (pa.binary(),) * 2)],
+                                                         names=["part", "block", "size", "steps", "n"])
 
     return blocks.select("block", "shares", "size", "words").mapInArrow(run, "part long, block long, size long, steps binary, n binary")
 
@@ -241,8 +255,7 @@ WORD_FIGURES = ("once", "twice", "thrice", "four", "starts", "total", "ends")
 def count_part(rows: pa.Table, parts: int) -> pa.Table:
     """Counts of all pairs in one part: for each block in the order in which it sent them, and summed up by word."""
     part, block, size, steps, n = (c.to_pylist() for c in rows.columns)
-    quotients = np.concatenate([np.cumsum(unpacked(x, k)) for x, k in zip(steps, size)])
-    pair, at = np.unique(quotients * parts + part[0], return_inverse=True)
+    pair, at = np.unique(np.concatenate([np.cumsum(unpacked(x, k)) * parts + part[0] for x, k in zip(steps, size)]), return_inverse=True)
     n = np.rint(np.bincount(at, np.concatenate([unpacked(x, k, np.float64) for x, k in zip(n, size)]))).astype(np.int64)
     replies = pa.table({"part": part, "block": block, "counts": [packed(n[x]) for x in np.split(at, np.cumsum(size)[:-1])]})
     first, second = pair >> ID_BITS, pair & LIMIT - 1
@@ -308,7 +321,10 @@ def order_figures(weighted: DataFrame, model: WordOrder, blocks: DataFrame) -> D
                 for reply in replies:
                     a, b = edge[reply["part"]], edge[reply["part"] + 1]
                     n[order[a:b]] = unpacked(reply["counts"], b - a)
-                yield sums(np.array(hashes), np.array(shares), text, pair, own, n[at])
+                for a in range(0, len(pair), SLICE):
+                    some = slice(a, a + SLICE)
+                    low, high = text[some][0], text[some][-1] + 1
+                    yield sums(np.array(hashes[low:high]), np.array(shares[low:high]), text[some] - low, pair[some], own[some], n[at[some]])
 
     schema = "hash long, n_pairs double, spent double, alone double"
     parts = (blocks.select("hashes", "shares", "size", "words", "replies").mapInArrow(of_blocks, schema) if model.parts

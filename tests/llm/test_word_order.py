@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -73,6 +74,21 @@ def test_joined_pairs_score_like_those_sent_to_tasks(spark, prose):
     assert np.allclose([figures[0][k] for k in figures[0]], [figures[1][k] for k in figures[0]], rtol=1e-5)
 
 
+def test_pairs_of_a_full_block_are_found_in_little_memory():
+    numbers = np.random.default_rng(3).integers(0, 5000, word_order.GATHERED)
+    numbers[np.random.default_rng(4).integers(0, len(numbers), 4000)] = 0
+    numbers[-1] = 0
+    whole = word_order.distinct_pairs(np.cumsum(numbers == 0), numbers - 2)
+    packed = word_order.packed(numbers)
+    tracemalloc.start()
+    found = word_order.block_pairs(len(numbers), packed)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(np.array_equal(a, b) for a, b in zip(found, whole))
+    assert peak < 6 * numbers.nbytes
+    assert [len(x) for x in word_order.block_pairs(0, word_order.packed(numbers[:0]))] == [0, 0, 0]
+
+
 def test_shuffled_words_are_rejected(prose):
     judged = perplexity.quality_verdicts(prose).where("NOT base_failed").withColumn("mixed", F.expr("doc_id < 1000 AND doc_id % 20 = 0")).toPandas()
     assert len(judged) > 500
